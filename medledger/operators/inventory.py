@@ -22,7 +22,8 @@ def _as_date(d) -> Column:
     return d if isinstance(d, Column) else F.lit(d).cast("date")
 
 
-def _signed_qty(plus: str, minus: str, qty: Column = F.col("qty")) -> Column:
+def _signed_qty(plus: str, minus: str, qty: Column | None = None) -> Column:
+    qty = F.col("qty") if qty is None else qty
     return (
         F.when(F.col("saletype") == plus, qty)
         .when(F.col("saletype") == minus, -qty)
@@ -112,7 +113,7 @@ def monthly_purchase_average(ledger: DataFrame, parties: DataFrame, goods: DataF
         "goodsid", "lots", "batch", "customerid", "saletype",
         F.col("_sname").alias("suppliername"),
         "goodsname", "goodsspetype", "approvedno",
-        (F.col("_sum") / F.lit(3)).cast("double").alias("avgqty"),
+        (F.col("_sum").cast("double") / F.lit(3.0)).alias("avgqty"),
     )
 
 
