@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +43,16 @@ def catalog_database(spark: SparkSession, name: str = "medledger") -> str:
     """Create the catalog database used for registered job tables, if missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
     return name
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the session's parallelism before CPU-heavy row work.
+
+    A scan with fewer splits than task slots (one small file, one row group)
+    would parse all its rows in a few tasks.  Large inputs already have more
+    splits than slots and pass through unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

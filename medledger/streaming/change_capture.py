@@ -63,7 +63,7 @@ def kafka_change_stream(spark: SparkSession, servers: str, topics: str, **option
 
 
 def _paths(state_dir: str) -> dict[str, str]:
-    return {name: os.path.join(state_dir, name) for name in ("cells", "deletes", "rejects", "snapshot_cells", "snapshot_deletes")}
+    return {name: os.path.join(state_dir, name) for name in ("cells", "rejects", "snapshot")}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -85,9 +85,7 @@ def batch_writer(state_dir: str, routed_source: str = ch.ROUTED_SOURCE, excluded
         try:
             _write_batch(ch.change_rejects(batch, routed_source), p["rejects"], batch_id)
             decoded = ch.decode_changes(batch, routed_source, excluded, distinct=False)
-            writes, deletes = ch.reduce_changes(decoded)
-            _write_batch(writes, p["cells"], batch_id)
-            _write_batch(deletes, p["deletes"], batch_id)
+            _write_batch(ch.reduce_changes(decoded), p["cells"], batch_id)
         finally:
             batch.unpersist()
 
@@ -109,8 +107,10 @@ def start_change_capture(
     return writer.start()
 
 
-_WRITE_SCHEMA = "target STRING, rowkey STRING, column STRING, value STRING, write_at STRUCT<partition: INT, offset: BIGINT>, batch_id BIGINT"
-_DELETE_SCHEMA = "target STRING, rowkey STRING, delete_at STRUCT<partition: INT, offset: BIGINT>, batch_id BIGINT"
+_REDUCED_SCHEMA = (
+    "target STRING, rowkey STRING, column STRING, value STRING, "
+    "at STRUCT<partition: INT, offset: BIGINT>, is_delete BOOLEAN, batch_id BIGINT"
+)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -122,23 +122,19 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _parts(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+def _reduced(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The snapshot plus every batch written after it."""
     p = _paths(state_dir)
-    writes = _read(spark, p["cells"], _WRITE_SCHEMA)
-    deletes = _read(spark, p["deletes"], _DELETE_SCHEMA)
-    snap_w = _read(spark, p["snapshot_cells"], _WRITE_SCHEMA)
-    snap_d = _read(spark, p["snapshot_deletes"], _DELETE_SCHEMA)
-    upto = snap_w.select(F.max("batch_id")).scalar()
-    newer = F.col("batch_id") > F.coalesce(upto, F.lit(-1))
-    return (
-        snap_w.drop("batch_id").unionByName(writes.where(newer).drop("batch_id")),
-        snap_d.drop("batch_id").unionByName(deletes.where(newer).drop("batch_id")),
-    )
+    batches = _read(spark, p["cells"], _REDUCED_SCHEMA)
+    snap = _read(spark, p["snapshot"], _REDUCED_SCHEMA)
+    upto = snap.select(F.max("batch_id")).scalar()
+    newer = batches.where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
+    return snap.unionByName(newer).drop("batch_id")
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current cells ``(target, rowkey, column, value)`` of the mirrored tables."""
-    return ch.cell_state(*_parts(spark, state_dir))
+    return ch.cell_state(_reduced(spark, state_dir))
 
 
 def read_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -149,18 +145,18 @@ def read_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, state_dir: str) -> None:
-    """Fold all batches into a snapshot tagged with the newest batch id (readers then skip older batches)."""
+    """Fold all batches into a snapshot tagged with the newest batch id; readers then skip older batches.
+
+    The snapshot keeps delete markers, so a replay of an old batch still cannot
+    bring back cells its row lost later.  It is written to a new folder named
+    by that batch id and then copied over the snapshot, so a failed
+    compaction leaves the previous snapshot readable.
+    """
     p = _paths(state_dir)
-    writes, deletes = _parts(spark, state_dir)
-    last = _read(spark, p["cells"], _WRITE_SCHEMA).select(F.max("batch_id")).first()[0]
+    last = _read(spark, p["cells"], _REDUCED_SCHEMA).select(F.max("batch_id")).first()[0]
     if last is None:
         return
-    w = writes.groupBy("target", "rowkey", "column").agg(
-        F.max_by("value", "write_at").alias("value"), F.max("write_at").alias("write_at")
-    )
-    d = deletes.groupBy("target", "rowkey").agg(F.max("delete_at").alias("delete_at"))
-    staged = p["snapshot_cells"] + f"_staged_{last}", p["snapshot_deletes"] + f"_staged_{last}"
-    w.withColumn("batch_id", F.lit(last)).write.mode("overwrite").parquet(staged[0])
-    d.withColumn("batch_id", F.lit(last)).write.mode("overwrite").parquet(staged[1])
-    spark.read.parquet(staged[0]).write.mode("overwrite").parquet(p["snapshot_cells"])
-    spark.read.parquet(staged[1]).write.mode("overwrite").parquet(p["snapshot_deletes"])
+    folded = ch.latest_per_cell(_reduced(spark, state_dir).drop("is_delete"))
+    staged = f"{p['snapshot']}_staged_{last}"
+    folded.withColumn("batch_id", F.lit(last).cast("bigint")).write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(p["snapshot"])

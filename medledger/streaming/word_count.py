@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from medledger.session import spread
+
 _LINE_BREAK = r"\r\n|\r|\n"
 
 
@@ -30,7 +32,7 @@ def words_of_line(line: Column) -> Column:
 
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
     """Word counts of a (batch) DataFrame of lines."""
-    words = lines.select(F.explode(words_of_line(F.col(col))).alias("word"))
+    words = spread(lines).select(F.explode(words_of_line(F.col(col))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
