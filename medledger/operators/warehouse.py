@@ -160,17 +160,24 @@ def stock_levels(closings: DataFrame) -> DataFrame:
     """One row per product and month: that month's closing (``nowqty``) and the previous one (``lastqty``).
 
     A month has at most one closing date with stock, so the month is the key.
-    The previous month comes from shifting the closings by a month, which stays
-    right when a month has no closing (a ``lag`` would pick an older one).
+    Each closing counts as ``nowqty`` of its own month and as ``lastqty`` of the
+    next month; one aggregate then gathers both, with no join.  Shifting by a
+    month stays right when a month has no closing (a ``lag`` would pick an
+    older one).
     """
-    cur = closings.groupBy("goodsid", F.col("cfr_month").alias("month")).agg(
-        F.sum("surplusqty").alias("nowqty")
-    )
-    nxt = closings.groupBy(
+    month = F.to_date(F.col("cfr_month"), "yyyy-MM")
+    none = F.lit(None).cast("bigint")
+    both = closings.select(
         "goodsid",
-        F.date_format(F.add_months(F.to_date("cfr_month", "yyyy-MM"), 1), "yyyy-MM").alias("month"),
-    ).agg(F.sum("surplusqty").alias("lastqty"))
-    return cur.join(nxt, ["goodsid", "month"], "full")
+        F.explode(F.array(
+            F.struct(F.col("cfr_month").alias("month"), F.col("surplusqty").alias("now"), none.alias("last")),
+            F.struct(F.date_format(F.add_months(month, 1), "yyyy-MM").alias("month"), none.alias("now"),
+                     F.col("surplusqty").alias("last")),
+        )).alias("e"),
+    )
+    return both.groupBy("goodsid", F.col("e.month").alias("month")).agg(
+        F.sum("e.now").alias("nowqty"), F.sum("e.last").alias("lastqty")
+    )
 
 
 def attach_levels(df: DataFrame, levels: DataFrame, day_col: str) -> DataFrame:

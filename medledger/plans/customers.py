@@ -139,7 +139,8 @@ def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
 def customer_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate all new customers; overwrite the resolved, unresolved and raw new-customer tables."""
     t = Tables(spark, data_dir)
-    located = locate_customers(spark, data_dir)
+    session.shared_root(spark)
+    located = locate_customers(spark, data_dir).checkpoint(eager=True)
     _write(located.where("resolved").drop("resolved"), spark, "customers_resolved")
     _write(located.where(~F.col("resolved")).drop("resolved"), spark, "customers_unresolved")
     _write(cu.new_rows(cu.conform(t.source_customers, t.area), t.customer_links), spark, "customers_new_raw")
@@ -150,7 +151,8 @@ def customer_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_source_intake(spark: SparkSession, data_dir: str, system: str = DEFAULT_SYSTEM) -> DataFrame:
     """The intake for one system alone; overwrites that system's resolved and unresolved tables."""
-    located = locate_customers(spark, data_dir, (system,)).where(F.col("id").startswith(system))
+    session.shared_root(spark)
+    located = locate_customers(spark, data_dir, (system,)).where(F.col("id").startswith(system)).checkpoint(eager=True)
     _write(located.where("resolved").drop("resolved"), spark, f"customers_resolved_{system}")
     _write(located.where(~F.col("resolved")).drop("resolved"), spark, f"customers_unresolved_{system}")
     resolved = spark.read.orc(session.table_path(spark, f"customers_resolved_{system}")).withColumn("resolved", F.lit(True))
@@ -178,7 +180,7 @@ def match_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge located customers; overwrite the new-master table and the duplicates-and-matches table."""
-    merged = cu.merge(_resolved(spark, data_dir), Tables(spark, data_dir).master_customers)
+    merged = cu.merge(_resolved(spark, data_dir), Tables(spark, data_dir).master_customers).checkpoint(eager=True)
     _write(merged.where(F.col("outcome") == "new"), spark, "master_new")
     _write(merged.where(F.col("outcome") != "new"), spark, "master_set_aside")
     return spark.read.orc(session.table_path(spark, "master_new")).unionByName(

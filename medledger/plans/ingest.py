@@ -36,8 +36,11 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str, quarantin
     if table:
         spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(table)
-        return spark.table(table)
-    return spark.read.schema(valid.schema.simpleString()[7:-1]).parquet(target)
+        stored = spark.table(table)
+    else:
+        stored = spark.read.schema(valid.schema).parquet(target)
+    # The table keeps months other loads wrote; return the months of this load.
+    return stored.join(valid.select("month").distinct(), "month", "left_semi")
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

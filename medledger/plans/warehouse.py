@@ -39,7 +39,11 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     files.overwrite_table(
         wh.goods_dimension(t.goods, t.unit_rates), session.table_path(spark, "goods_dim"), files=1
     )
-    return loaded.select(*wh.FACT_COLUMNS)
+    # The table keeps months other loads wrote; this load's rows are those of its own months.
+    months = t.ledger.where(F.col("saletype").isin(*wh.MOVEMENT_TYPES)).select(
+        dates.ym_compact(F.col("day")).alias("cfr_month")
+    ).distinct()
+    return loaded.join(months, "cfr_month", "left_semi").select(*wh.FACT_COLUMNS)
 
 
 def sale_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +90,8 @@ def orc_partition_load(spark: SparkSession, data_dir: str, months: list[str] | N
     out = None
     for m in list(months) + ([reload] if reload else []):
         out = load_month(spark, wh.monthly_sale_fact(t.ledger, t.stock, m), m, table, path)
-    return out
+    loaded = sorted({m.replace("-", "") for m in list(months) + ([reload] if reload else [])})
+    return out.where(F.col("dt").isin(*loaded))
 
 
 def keyed_extract(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
