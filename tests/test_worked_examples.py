@@ -196,3 +196,44 @@ def test_reject_reasons(spark):
                        6: "unrouted", 7: "unknown_op"}
     (row,) = ch.decode_changes(records).collect()
     assert row.op == "c" and row.rowkey == "k" and row.cells == {"a": "2", "photo": "x"}
+
+
+def test_conform_sales_rules(spark):
+    from medledger.operators import catalog
+
+    lines = spark.createDataFrame(
+        [("1", "20190905", "2000a", "2000c1", "2000", 10.0, 50.0),   # mapped product and customer
+         ("2", "20190906", "2000a", "2000zz", "2000", 4.0, 1.0),     # unknown customer, cheap line
+         ("3", "20190907", "2000b", "2000c1", "2000", 5.0, 9.0),     # product without mapping
+         ("4", "20190908", "2000a", "2000c1", "2000", 0.0, 0.0),     # zero count
+         ("5", "20190801", "2000a", "2000c1", "2000", 1.0, 1.0)],    # earlier month
+        "id STRING, sdate STRING, goodsid STRING, customerid STRING, accountid STRING, productnumber DOUBLE, amount DOUBLE",
+    )
+    links = spark.createDataFrame(
+        [(7, "2000c1", dt.datetime(2019, 1, 1)), (8, "2000c1", dt.datetime(2019, 6, 1)), (9, None, dt.datetime(2019, 1, 1))],
+        "master_id BIGINT, customerid STRING, linked_at TIMESTAMP_NTZ",
+    )
+    goods_map = spark.createDataFrame([("2000a", 55, 2.0)], "bus_goodsid STRING, ownproduct_id BIGINT, quantity DOUBLE")
+    got = {r.id: (r.goodsid, r.customerid, r.productnumber, r.is_gift)
+           for r in catalog.conform_sales(lines, catalog.current_links(links), goods_map).collect()}
+    assert got == {"1": ("55", 8, 20.0, 0), "2": ("55", 0, 8.0, 1), "4": ("55", 8, 0.0, 0)}
+    assert set(r.id for r in catalog.conform_sales(lines, catalog.current_links(links), goods_map, "201908").collect()) == {"5"}
+
+
+def test_goods_catalog_lookups(spark):
+    from medledger.operators import catalog
+
+    goods = spark.createDataFrame(
+        [(1, "a", "n", "s", 10, 2.7, 100), (2, "b", "m", "t", 11, None, None)],
+        "id BIGINT, approvedno STRING, goodsname STRING, goodsspetype STRING, vendorid BIGINT, classid DOUBLE, formulaid BIGINT",
+    )
+    for c in ["goodsbusname", "goodsunit", "prodarea", "barcode", "nt_priceflag", "ephedrineflag", "englishname",
+              "brand", "otcflag", "drug_purpose"]:
+        goods = goods.withColumn(c, F.lit(None).cast("string"))
+    vendors = spark.createDataFrame([(10, "厂A")], "id BIGINT, vendor_name STRING")
+    classes = spark.createDataFrame([(2, "类")], "id BIGINT, gdtype STRING")
+    formulas = spark.createDataFrame([(100, "片剂")], "id BIGINT, formula_name STRING")
+    out = {r.id: r for r in catalog.goods_catalog(goods, vendors, classes, formulas).collect()}
+    assert (out[1].vendor_name, out[1].gdtype, out[1].classid, out[1].formula_name) == ("厂A", None, 2, "片剂")
+    assert (out[2].vendor_name, out[2].gdtype, out[2].formula_name) == (None, None, None)
+    assert len(catalog.CATALOG_COLUMNS) == 18
