@@ -39,9 +39,10 @@ def change_capture(spark: SparkSession, data_dir: str, available_now: bool = Tru
     The stream reads the change log from its start; the checkpoint makes a
     second call resume (finding nothing new) rather than re-apply anything.
     """
-    base = session.table_path(spark, "change_capture")
+    source = table_location(data_dir, "change_log")
+    base = session.table_path(spark, "change_capture", session.input_digest(source))
     query = cc.start_change_capture(
-        cc.file_change_stream(spark, table_location(data_dir, "change_log")),
+        cc.file_change_stream(spark, source),
         state_dir=f"{base}/state",
         checkpoint_dir=f"{base}/checkpoint",
         available_now=available_now,

@@ -57,8 +57,8 @@ def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words of the documents' lines, read as a stream; per-batch counts are summed."""
-    base = session.table_path(spark, "word_count")
     path = table_location(data_dir, "documents")
+    base = session.table_path(spark, "word_count", session.input_digest(path))
     reader = spark.readStream.schema(SCHEMAS["documents"])
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path)

@@ -10,6 +10,7 @@ own, which is what tests use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -39,6 +40,11 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "medledger", *parts)
 
 
+def input_digest(path: str) -> str:
+    """Short stable name for an input location, so per-input state (stream checkpoints) never mixes inputs."""
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
 def catalog_database(spark: SparkSession, name: str = "medledger") -> str:
     """Create the catalog database used for registered job tables, if missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
