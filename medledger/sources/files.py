@@ -9,7 +9,6 @@ month untouched and a rerun of the same load gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -50,14 +49,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "orc", files: int | Non
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "orc") -> None:
     """Replace the partitions present in ``df`` and leave the others.
 
-    Rows are range-partitioned on the partition columns plus a hash of the
-    whole row: each task writes one or two partition folders (not one file
-    per partition per task), and a large partition value still spreads over
-    as many tasks as its size needs instead of landing in one.
+    Rows go through a ``rebalance`` on the partition columns: each task writes
+    one partition folder rather than one file per partition per task, and
+    adaptive execution splits a large partition value over several tasks and
+    merges small ones, without a sampling pass over the data.
     """
-    spread_key = F.xxhash64(*[F.col(c) for c in df.columns])
     (
-        df.repartitionByRange(*[F.col(c) for c in partition_cols], spread_key)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
