@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medledger import session
 from medledger.operators import inventory as inv
 from medledger.sources import jdbc
 from medledger.sources.tables import Tables
