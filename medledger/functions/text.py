@@ -30,6 +30,11 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def fill_from(c: Column, fallback: Column) -> Column:
+    """``c``, or ``fallback`` where ``c`` is null (an empty value is kept)."""
+    return F.coalesce(c, fallback)
+
+
 def prefixed_id(system: Column, source_id: Column) -> Column:
     """System code followed by the source id; null when the id is null."""
     return F.concat(system, source_id)

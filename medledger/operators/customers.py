@@ -254,3 +254,8 @@ def merge(rows: DataFrame, master: DataFrame, start: int = 0) -> DataFrame:
     fresh = assign_ids(base.where(F.col("outcome") == "new"), order, start, "newid")
     rest = base.where(F.col("outcome") != "new").withColumn("newid", F.lit(None).cast("bigint"))
     return fresh.unionByName(rest).select(*MERGE_COLUMNS)
+
+
+def split_by(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Two tables from a flagged one: rows where ``flag`` is true, and the rest (flag dropped)."""
+    return rows.where(F.col(flag)).drop(flag), rows.where(~F.col(flag)).drop(flag)

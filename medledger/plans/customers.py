@@ -124,7 +124,7 @@ def prefix_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_from(spark: SparkSession, data_dir: str) -> DataFrame:
     sc = Tables(spark, data_dir).source_customers
     return sc.select("system", "source_id", "mobile", "landline",
-                     F.coalesce(F.col("mobile"), F.col("landline")).alias("phone"))
+                     text.fill_from(F.col("mobile"), F.col("landline")).alias("phone"))
 
 
 def locate_customers(spark: SparkSession, data_dir: str, systems=SOURCE_SYSTEMS) -> DataFrame:
