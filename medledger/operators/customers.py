@@ -245,10 +245,14 @@ def merge(rows: DataFrame, master: DataFrame, start: int = 0) -> DataFrame:
         .when(F.col("matched"), F.lit("matched"))
         .otherwise(F.lit("new"))
     )
+    # Both outcome groups come from these rows: materialize them once in the shared checkpoint folder.
+    from medledger.session import shared_root
+
+    shared_root(rows.sparkSession)
     base = flagged.select(
         F.col("id").alias("customid"), "customname", "customtype", "address", "province", "city",
         "contactname", "phone", F.lit("0").alias("isexcel"), outcome.alias("outcome"),
-    )
+    ).checkpoint(eager=True)
     order = [F.col(c).asc_nulls_first() for c in
              ["customid", "customname", "customtype", "address", "province", "city", "contactname", "phone"]]
     fresh = assign_ids(base.where(F.col("outcome") == "new"), order, start, "newid")

@@ -76,8 +76,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def batch_writer(state_dir: str, routed_source: str = ch.ROUTED_SOURCE, excluded=ch.EXCLUDED_CELL):
-    """The ``foreachBatch`` function: write one batch's reduced changes and rejects."""
+def batch_writer(state_dir: str, routed_source: str = ch.ROUTED_SOURCE, excluded=ch.EXCLUDED_CELL,
+                 compact_every: int | None = None):
+    """The ``foreachBatch`` function: write one batch's reduced changes and rejects.
+
+    With ``compact_every`` the state is folded into a snapshot after every that
+    many batches, so reading it stays bounded however long the stream runs.
+    """
     p = _paths(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -88,6 +93,8 @@ def batch_writer(state_dir: str, routed_source: str = ch.ROUTED_SOURCE, excluded
             _write_batch(ch.reduce_changes(decoded), p["cells"], batch_id)
         finally:
             batch.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, state_dir)
 
     return write
 
@@ -95,9 +102,12 @@ def batch_writer(state_dir: str, routed_source: str = ch.ROUTED_SOURCE, excluded
 def start_change_capture(
     records: DataFrame, state_dir: str, checkpoint_dir: str, trigger: str | None = "30 seconds",
     available_now: bool = False, routed_source: str = ch.ROUTED_SOURCE, excluded=ch.EXCLUDED_CELL,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Start mirroring ``records`` (a streaming DataFrame) into ``state_dir``."""
-    writer = records.writeStream.foreachBatch(batch_writer(state_dir, routed_source, excluded)).option(
+    writer = records.writeStream.foreachBatch(
+        batch_writer(state_dir, routed_source, excluded, compact_every)
+    ).option(
         "checkpointLocation", checkpoint_dir
     )
     if available_now:

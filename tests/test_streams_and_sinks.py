@@ -41,9 +41,10 @@ def test_change_capture_any_batch_split_restart_and_replay(spark):
     records.repartition(5, "partition", "offset").write.parquet(src + "/log")
     base = _scratch()
     q = cc.start_change_capture(cc.file_change_stream(spark, src + "/log", max_files_per_trigger=1),
-                                base + "/state", base + "/ckpt", available_now=True)
+                                base + "/state", base + "/ckpt", available_now=True, compact_every=2)
     q.awaitTermination()
     assert len(q.recentProgress) >= 5
+    assert os.path.isdir(base + "/state/snapshot")
     assert _cells(cc.read_state(spark, base + "/state")) == expected
     # Restart: nothing new is read and the state stays.
     q = cc.start_change_capture(cc.file_change_stream(spark, src + "/log", max_files_per_trigger=1),
