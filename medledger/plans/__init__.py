@@ -3,8 +3,8 @@ holding the input tables as ``<table>.parquet``.  Jobs that persist results
 write below the session's shared folder (see ``medledger.session``) and return
 the rows as read back from what they wrote.
 
-Some jobs have a DuckDB reference query beside them (``<job>.sql``) that states
-the same result over the same tables; ``reference_sql`` loads it.
+Most jobs have a DuckDB query beside them (``<job>.sql``) that states
+the same result over the same tables; ``expected_sql`` loads it.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL that computes job ``name`` over views named after the input tables."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return resources.files(__name__).joinpath(f"{name}.sql").is_file()
