@@ -1,8 +1,9 @@
 """Search documents: JSON bodies built JVM-side with ``to_json`` and a file-backed index.
 
-A document is ``(id, body)``.  ``FileIndex`` keeps an index as a Parquet
-dataset of document versions: ``upsert`` replaces documents by id (a repeated
-id keeps one document, the new one), ``append`` adds documents without ids.
+A document is ``(id, body)``.  ``FileIndex`` keeps an index as a log of
+document versions in Parquet: ``upsert`` replaces documents by id (a repeated
+id keeps one document, the new one) and ``append`` adds documents without
+ids, each writing only its own batch.
 ``write_bulk`` renders the bulk NDJSON (action line, then document line) that
 a search cluster's bulk endpoint accepts, one file per task.
 
@@ -54,50 +55,79 @@ def write_bulk(docs: DataFrame, path: str, index: str, with_ids: bool = True) ->
 
 
 class FileIndex:
-    """A document index kept as versions of a Parquet dataset under ``path``."""
+    """A document index kept as a log of versions of a Parquet dataset under ``path``.
+
+    Each call writes only its own documents, as the next version: an upsert
+    costs the size of its batch, not of the index.  Reading takes, per id, the
+    document of the latest version (a per-id aggregate that Spark combines
+    map-side) plus every document written without an id.  ``compact`` folds
+    the log into one version so reads stay short.
+    """
 
     _SCHEMA = "id STRING, body STRING, version BIGINT"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.docs_path = os.path.join(path, "docs")
+        self.marks_path = os.path.join(path, "compactions")
 
-    def _all(self) -> DataFrame:
+    def _read(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(self._SCHEMA).parquet(os.path.join(self.path, "docs"))
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self._SCHEMA)
+                return self.spark.createDataFrame([], schema)
             raise
 
+    def _all(self) -> DataFrame:
+        return self._read(self.docs_path, self._SCHEMA)
+
+    def _live(self) -> DataFrame:
+        """Versions from the latest compaction on; older ones are folded into it."""
+        base = self._read(self.marks_path, "version BIGINT").select(F.max("version")).scalar()
+        return self._all().where(F.col("version") >= F.coalesce(base, F.lit(0)))
+
     def _next_version(self) -> int:
         last = self._all().select(F.max("version")).first()[0]
         return 0 if last is None else last + 1
 
+    def _write(self, docs: DataFrame, version: int, mode: str = "append") -> None:
+        out = docs.select("id", "body").withColumn("version", F.lit(version).cast("bigint"))
+        writer = out.write.mode(mode).partitionBy("version")
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.docs_path)
+
     def current(self) -> DataFrame:
-        """Documents of the latest version (ids kept by upserts, plus appended documents)."""
-        docs = self._all()
-        return docs.where(F.col("version") == docs.select(F.max("version")).scalar()).select("id", "body")
+        """The live documents: the latest per id, and all documents without id."""
+        docs = self._live()
+        keyed = docs.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by("body", "version").alias("body"))
+        return keyed.unionByName(docs.where(F.col("id").isNull()).select("id", "body"))
 
     def upsert(self, docs: DataFrame) -> DataFrame:
-        """Index ``docs`` by id: a document with an existing id replaces it."""
-        v = self._next_version()
-        new = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body"))
-        old = self.current() if v > 0 else self.spark.createDataFrame([], "id STRING, body STRING")
-        kept = old.join(new.select("id"), "id", "left_anti")
-        merged = new.unionByName(kept).withColumn("version", F.lit(v).cast("bigint"))
-        merged.write.mode("append").partitionBy("version").parquet(os.path.join(self.path, "docs"))
+        """Index ``docs`` by id: a document with an existing id replaces it.  Returns the live documents."""
+        batch = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body"))
+        self._write(batch, self._next_version())
         return self.current()
 
     def append(self, docs: DataFrame) -> DataFrame:
         """Add documents without ids; returns the documents of this call."""
         v = self._next_version()
-        old = self.current() if v > 0 else self.spark.createDataFrame([], "id STRING, body STRING")
-        batch = docs.select(F.lit(None).cast("string").alias("id"), "body")
-        batch.unionByName(old).withColumn("version", F.lit(v).cast("bigint")).write.mode("append").partitionBy(
-            "version"
-        ).parquet(os.path.join(self.path, "docs"))
-        return batch
+        self._write(docs.select(F.lit(None).cast("string").alias("id"), "body"), v)
+        return self._all().where(F.col("version") == v).select("body")
+
+    def compact(self) -> None:
+        """Fold the live documents into one new version and mark it, so reads skip the older versions.
+
+        The marker is written last: a compaction that fails midway leaves the
+        previous versions in force.
+        """
+        v = self._next_version()
+        staged = os.path.join(self.path, f"compact_{v}")
+        self.current().write.mode("overwrite").parquet(staged)
+        self._write(self.spark.read.parquet(staged), v)
+        self.spark.createDataFrame([(v,)], "version BIGINT").write.mode("append").parquet(self.marks_path)
 
     def set_mapping(self, mapping: dict) -> None:
         """Store a caller-given field mapping beside the documents."""

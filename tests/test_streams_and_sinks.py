@@ -174,6 +174,11 @@ def test_search_upsert_replaces_by_id(spark):
     index.upsert(docs)
     index.upsert(spark.createDataFrame([("2", '{"a":3}')], "id STRING, body STRING"))
     assert sorted(tuple(r) for r in index.current().collect()) == [("1", '{"a":1}'), ("2", '{"a":3}')]
+    index.append(spark.createDataFrame([('{"b":1}',)], "body STRING"))
+    index.compact()
+    index.upsert(spark.createDataFrame([("1", '{"a":9}')], "id STRING, body STRING"))
+    assert sorted((r.id or "", r.body) for r in index.current().collect()) == [
+        ("", '{"b":1}'), ("1", '{"a":9}'), ("2", '{"a":3}')]
     with pytest.raises(Exception):
         index.upsert(spark.createDataFrame([(None, "{}")], "id STRING, body STRING"))
 
