@@ -37,3 +37,20 @@ def test_overwrite_table_replaces_everything(spark):
     back = spark.read.orc(path)
     assert sorted(r.id for r in back.collect()) == [0, 1, 2, 3] and {r.x for r in back.collect()} == {"b"}
     assert back.inputFiles().__len__() == 1
+
+
+def test_bulk_lines_round_trip(spark):
+    import json
+
+    from medledger.sources import search
+
+    docs = spark.createDataFrame([("7", '{"a":"甲"}'), ("8", '{"a":null}')], "id STRING, body STRING")
+    path = tempfile.mkdtemp(prefix="medledger-bulk-") + "/b"
+    search.write_bulk(docs, path, "goods")
+    lines = [r.value for r in spark.read.text(path).collect()]
+    pairs = sorted(zip(lines[0::2], lines[1::2]))
+    assert [json.loads(a) for a, _ in pairs] == [{"index": {"_index": "goods", "_id": "7"}},
+                                                 {"index": {"_index": "goods", "_id": "8"}}]
+    assert [b for _, b in pairs] == ['{"a":"甲"}', '{"a":null}']
+    plain = search.bulk_lines(docs.select("body"), "w", with_ids=False).collect()
+    assert all(json.loads(r.value.split("\n")[0]) == {"index": {"_index": "w"}} for r in plain)
