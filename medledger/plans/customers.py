@@ -136,28 +136,33 @@ def _write(df: DataFrame, spark: SparkSession, name: str) -> None:
     files.overwrite_table(df, session.table_path(spark, name))
 
 
+def _store_located(spark: SparkSession, located: DataFrame, suffix: str = "") -> DataFrame:
+    """Overwrite the resolved and unresolved tables from located rows; return both, flagged, as stored.
+
+    The located rows are checkpointed first, so both tables come from one computation.
+    """
+    session.shared_root(spark)
+    located = located.checkpoint(eager=True)
+    out = None
+    for flag, name in ((True, "customers_resolved"), (False, "customers_unresolved")):
+        _write(located.where(F.col("resolved") == flag).drop("resolved"), spark, name + suffix)
+        stored = spark.read.orc(session.table_path(spark, name + suffix)).withColumn("resolved", F.lit(flag))
+        out = stored if out is None else out.unionByName(stored)
+    return out
+
+
 def customer_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate all new customers; overwrite the resolved, unresolved and raw new-customer tables."""
     t = Tables(spark, data_dir)
-    session.shared_root(spark)
-    located = locate_customers(spark, data_dir).checkpoint(eager=True)
-    _write(located.where("resolved").drop("resolved"), spark, "customers_resolved")
-    _write(located.where(~F.col("resolved")).drop("resolved"), spark, "customers_unresolved")
+    out = _store_located(spark, locate_customers(spark, data_dir))
     _write(cu.new_rows(cu.conform(t.source_customers, t.area), t.customer_links), spark, "customers_new_raw")
-    resolved = spark.read.orc(session.table_path(spark, "customers_resolved")).withColumn("resolved", F.lit(True))
-    unresolved = spark.read.orc(session.table_path(spark, "customers_unresolved")).withColumn("resolved", F.lit(False))
-    return resolved.unionByName(unresolved)
+    return out
 
 
 def single_source_intake(spark: SparkSession, data_dir: str, system: str = DEFAULT_SYSTEM) -> DataFrame:
     """The intake for one system alone; overwrites that system's resolved and unresolved tables."""
-    session.shared_root(spark)
-    located = locate_customers(spark, data_dir, (system,)).where(F.col("id").startswith(system)).checkpoint(eager=True)
-    _write(located.where("resolved").drop("resolved"), spark, f"customers_resolved_{system}")
-    _write(located.where(~F.col("resolved")).drop("resolved"), spark, f"customers_unresolved_{system}")
-    resolved = spark.read.orc(session.table_path(spark, f"customers_resolved_{system}")).withColumn("resolved", F.lit(True))
-    unresolved = spark.read.orc(session.table_path(spark, f"customers_unresolved_{system}")).withColumn("resolved", F.lit(False))
-    return resolved.unionByName(unresolved)
+    located = locate_customers(spark, data_dir, (system,)).where(F.col("id").startswith(system))
+    return _store_located(spark, located, f"_{system}")
 
 
 def city_deal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def match_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge located customers; overwrite the new-master table and the duplicates-and-matches table."""
-    merged = cu.merge(_resolved(spark, data_dir), Tables(spark, data_dir).master_customers).checkpoint(eager=True)
+    merged = cu.merge(_resolved(spark, data_dir), Tables(spark, data_dir).master_customers)
     _write(merged.where(F.col("outcome") == "new"), spark, "master_new")
     _write(merged.where(F.col("outcome") != "new"), spark, "master_set_aside")
     return spark.read.orc(session.table_path(spark, "master_new")).unionByName(
