@@ -17,22 +17,31 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROOT_CONF = "spark.medledger.root"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a scratch one only for local sessions."""
+    """Folder below which jobs keep the tables and stream state they write.
+
+    ``spark.medledger.root`` if set, else the configured ``spark.checkpoint.dir``
+    itself (stable across applications, so a rerun or a restarted stream finds
+    its tables and checkpoints), else the context's checkpoint folder.  Only a
+    local session with none of these gets a fresh scratch folder.  The context
+    always ends up with a checkpoint folder, for ``DataFrame.checkpoint``.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for the tables they write"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="medledger-"))
-    return sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="medledger-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for the tables they write"
+            )
+    explicit = spark.conf.get(ROOT_CONF, None)
+    return explicit or configured or sc.getCheckpointDir()
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:

@@ -20,7 +20,15 @@ def register_table(
     spark: SparkSession, name: str, schema: StructType, path: str, fmt: str = "orc",
     partition_cols: list[str] | None = None, options: dict[str, str] | None = None,
 ) -> None:
-    """Create an external catalog table over ``path`` if it does not exist yet."""
+    """Create an external catalog table over ``path``, or re-point one registered at another location.
+
+    Dropping an external table leaves its files; the partitions found under
+    ``path`` are registered again by the caller.
+    """
+    if spark.catalog.tableExists(name) and _location(spark, name).rstrip("/") not in (
+        path.rstrip("/"), "file:" + path.rstrip("/")
+    ):
+        spark.sql(f"DROP TABLE {name}")
     parts = partition_cols or []
     data_cols = [f for f in schema.fields if f.name not in parts]
     part_cols = [schema[p] for p in parts]
@@ -35,6 +43,11 @@ def register_table(
     spark.sql(sql)
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next((r.data_type for r in rows if r.col_name == "Location"), "")
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "orc", files: int | None = None) -> None:
     """Replace everything at ``path``.
 
