@@ -64,10 +64,11 @@ def load_month(spark: SparkSession, rows: DataFrame, month: str, table: str, pat
     """Replace partition dt=yyyyMM of ``month`` with ``rows`` and register it if missing."""
     dt = month.replace("-", "")
     with_dt = rows.withColumn("dt", F.lit(dt))
-    files.register_table(spark, table, with_dt.schema, path, "orc", ["dt"])
+    created = files.register_table(spark, table, with_dt.schema, path, "orc", ["dt"])
     files.overwrite_partitions(with_dt, path, ["dt"])
+    if created:
+        spark.catalog.recoverPartitions(table)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{dt}')")
-    spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -19,15 +19,16 @@ def _ddl_columns(schema: StructType) -> str:
 def register_table(
     spark: SparkSession, name: str, schema: StructType, path: str, fmt: str = "orc",
     partition_cols: list[str] | None = None, options: dict[str, str] | None = None,
-) -> None:
+) -> bool:
     """Create an external catalog table over ``path``, or re-point one registered at another location.
 
-    Dropping an external table leaves its files; the partitions found under
-    ``path`` are registered again by the caller.
+    Returns whether the table was (re)created, in which case the caller
+    registers the partitions already under ``path``.  Dropping an external
+    table leaves its files.
     """
-    if spark.catalog.tableExists(name) and _location(spark, name).rstrip("/") not in (
-        path.rstrip("/"), "file:" + path.rstrip("/")
-    ):
+    if spark.catalog.tableExists(name):
+        if _location(spark, name).rstrip("/") in (path.rstrip("/"), "file:" + path.rstrip("/")):
+            return False
         spark.sql(f"DROP TABLE {name}")
     parts = partition_cols or []
     data_cols = [f for f in schema.fields if f.name not in parts]
@@ -41,6 +42,7 @@ def register_table(
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
     sql += f" LOCATION '{path}'"
     spark.sql(sql)
+    return True
 
 
 def _location(spark: SparkSession, name: str) -> str:
