@@ -265,3 +265,33 @@ def stock_on_hand(stock: DataFrame, ledger: DataFrame, parties: DataFrame, goods
         "vendor", "approvedno", "supplyer_name", "goodsqty", "unit",
         d.alias("update_time"),
     )
+
+
+def stock_cover_days(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of) -> DataFrame:
+    """Days of stock cover per product: latest stock over average daily net sales since the look-back start.
+
+    Stock is the sum over the latest stock day; sales are net of returns over
+    ``lookback_start <= day < as_of``, divided by the days in that window.  Both
+    are aggregated per product before they meet in one join; cover is null
+    without positive sales.
+    """
+    d = _as_date(as_of)
+    start = dates.lookback_start(d)
+    on_hand = latest_snapshot(stock).groupBy("goodsid").agg(F.sum("qty").alias("stock_qty"))
+    sold = (
+        ledger.where((F.col("day") >= start) & (F.col("day") < d) & F.col("saletype").isin(SALE, SALE_RETURN))
+        .groupBy("goodsid")
+        .agg(F.sum(_signed_qty(SALE, SALE_RETURN)).alias("_net"))
+    )
+    days = F.datediff(d, start)
+    both = on_hand.join(sold, "goodsid", "full")
+    daily = (F.coalesce(F.col("_net"), F.lit(0)).cast("double") / days).alias("daily_sales")
+    g = goods.select("goodsid", "goodsname")
+    out = both.select(
+        "goodsid", F.coalesce(F.col("stock_qty"), F.lit(0)).cast("decimal(38,4)").alias("stock_qty"), daily
+    ).join(g, "goodsid", "left")
+    return out.select(
+        "goodsid", "goodsname", "stock_qty", "daily_sales",
+        F.when(F.col("daily_sales") > 0, F.col("stock_qty").cast("double") / F.col("daily_sales")).alias("cover_days"),
+        d.alias("as_of"),
+    )

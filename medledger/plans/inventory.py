@@ -95,3 +95,9 @@ def jdbc_write(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFr
     back = jdbc.jdbc_table_scan(spark, conn, "STOCK_ON_HAND")
     back = back.toDF(*[c.lower() for c in back.columns])
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Days of stock cover per product at the as-of date."""
+    t = Tables(spark, data_dir)
+    return inv.stock_cover_days(t.stock, t.ledger, t.goods, as_of)
