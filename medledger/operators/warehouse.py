@@ -302,15 +302,12 @@ def sale_fact(ledger: DataFrame, stock: DataFrame, parties: DataFrame, one_per_l
     return fact.select(*FACT_COLUMNS)
 
 
-def monthly_sale_fact(ledger: DataFrame, stock: DataFrame, month: str) -> DataFrame:
-    """One month (yyyy-MM) of movements of any type, unsigned, with true month-end stock levels.
+def unsigned_fact(rows: DataFrame, stock: DataFrame) -> DataFrame:
+    """Movements of any type, unsigned, with stock levels from true month-ends only.
 
     Only month-end closings count, never the latest stock day, so an open month
-    has ``nowqty`` 0.  The month filter is a plain date range on ``day`` and
-    reaches the scan.
+    has ``nowqty`` 0.
     """
-    start = F.to_date(F.lit(month), "yyyy-MM")
-    rows = ledger.where((F.col("day") >= start) & (F.col("day") < F.add_months(start, 1)))
     fact = rows.select(
         "saledtlid", "saleid", "saletype", "customerid", "goodsid", "warehouseid", "goodsunit",
         F.col("price").cast("double").alias("price"),
@@ -323,11 +320,27 @@ def monthly_sale_fact(ledger: DataFrame, stock: DataFrame, month: str) -> DataFr
         dates.ym_compact(F.col("day")).alias("cfr_month"),
         measures.trunc_int(F.col("balance_qty")).alias("surplusqty"),
     )
+    levels = stock_levels(month_end_stock(stock, include_latest=False))
+    return attach_levels(fact, levels, "cfr_date").select(*MONTHLY_FACT_COLUMNS)
+
+
+def monthly_sale_fact(ledger: DataFrame, stock: DataFrame, month: str) -> DataFrame:
+    """One month (yyyy-MM) of movements of any type, unsigned, with true month-end stock levels.
+
+    The month filter is a plain date range on ``day`` and reaches the scan; so
+    does the two-month range of stock it needs.
+    """
+    start = F.to_date(F.lit(month), "yyyy-MM")
+    rows = ledger.where((F.col("day") >= start) & (F.col("day") < F.add_months(start, 1)))
     month_stock = stock.where(
         (F.col("day") >= F.add_months(start, -1)) & (F.col("day") < F.add_months(start, 1))
     )
-    levels = stock_levels(month_end_stock(month_stock, include_latest=False))
-    return attach_levels(fact, levels, "cfr_date").select(*MONTHLY_FACT_COLUMNS)
+    return unsigned_fact(rows, month_stock)
+
+
+def monthly_sale_facts(ledger: DataFrame, stock: DataFrame) -> DataFrame:
+    """Every month's unsigned movements with their month-end stock levels, in one pass over the ledger."""
+    return unsigned_fact(ledger.where(F.col("day").isNotNull()), stock)
 
 
 def keyed_extract(ledger: DataFrame, cutoff: str) -> DataFrame:

@@ -73,27 +73,24 @@ def load_month(spark: SparkSession, rows: DataFrame, month: str, table: str, pat
     return spark.table(table)
 
 
-def orc_partition_load(spark: SparkSession, data_dir: str, months: list[str] | None = None, reload: str = DEFAULT_MONTH) -> DataFrame:
-    """Load every ledger month into its own partition, one month per load, then reload one month.
+def orc_partition_load(spark: SparkSession, data_dir: str, reload: str | None = DEFAULT_MONTH) -> DataFrame:
+    """Load every ledger month into its own dt partition, then replace one month again.
 
-    The months come from the data (a distinct over ``day``'s month, a few dozen
-    values at most); each load replaces only its own partition.
+    All months are loaded in one pass over the ledger: dynamic partition
+    overwrite replaces exactly the months present, and the partitions are
+    registered in the catalog.  ``reload`` (yyyy-MM) is then loaded once more
+    on its own, which replaces that partition rather than adding to it.
     """
     t = Tables(spark, data_dir)
     session.catalog_database(spark, DB)
     table = f"{DB}.monthly_fact_by_month"
     path = session.table_path(spark, "monthly_fact_by_month")
-    if months is None:
-        months = [
-            r[0]
-            for r in t.ledger.select(dates.ym(F.col("day")).alias("m")).distinct().orderBy("m").collect()
-            if r[0] is not None
-        ]
-    out = None
-    for m in list(months) + ([reload] if reload else []):
-        out = load_month(spark, wh.monthly_sale_fact(t.ledger, t.stock, m), m, table, path)
-    loaded = sorted({m.replace("-", "") for m in list(months) + ([reload] if reload else [])})
-    return out.where(F.col("dt").isin(*loaded))
+    facts = wh.monthly_sale_facts(t.ledger, t.stock)
+    out = files.load_partitioned(spark, facts.withColumn("dt", F.col("cfr_month")), table, path, ["dt"])
+    if reload:
+        out = load_month(spark, wh.monthly_sale_fact(t.ledger, t.stock, reload), reload, table, path)
+    months = t.ledger.where(F.col("day").isNotNull()).select(dates.ym_compact(F.col("day")).alias("dt")).distinct()
+    return out.join(months, "dt", "left_semi").select(*wh.MONTHLY_FACT_COLUMNS, "dt")
 
 
 def keyed_extract(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
