@@ -1,4 +1,4 @@
-"""Stock reports: reorder alerts, slow movers, near-expiry lots and stock on hand.
+"""Stock reports: reorder alerts, slow movers, near-expiry lots, stock on hand, cover and ABC classes.
 
 Each report is aggregated before it is joined: stock is summed per lot and
 day, purchases per lot and supplier, sales per lot, and only those summaries
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.functions import dates
+from medledger.operators.ranking import running_total
 from medledger.operators.warehouse import (
     MOVEMENT_TYPES, PURCHASE, PURCHASE_RETURN, SALE, SALE_RETURN, latest_day, supplier_names,
 )
@@ -295,3 +296,54 @@ def stock_cover_days(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_o
         F.when(F.col("daily_sales") > 0, F.col("stock_qty").cast("double") / F.col("daily_sales")).alias("cover_days"),
         d.alias("as_of"),
     )
+
+
+# Cumulative shares of net sales at which classes A and B end (80% and 95%).
+ABC_LIMITS = (0.80, 0.95)
+
+
+def abc_classes(ledger: DataFrame, goods: DataFrame, as_of, limits=ABC_LIMITS,
+                num_partitions: int | None = None) -> DataFrame:
+    """ABC classes of products by their share of net sales money since the look-back start.
+
+    Net sales are sale amounts minus sales-return amounts over
+    ``lookback_start <= day < as_of``, per product (repeated rows count each
+    time, as in the other reports).  Products with positive net sales are
+    ranked by net sales descending, then by id; a product is class A while the
+    products ranked before it hold less than 80% of all positive net sales, B
+    while they hold less than 95%, and C after that.  Products with no positive
+    net sales are class C without a rank or share.
+
+    Sales are summed per product first (combined map-side), so only one row
+    per product reaches the ranking, which runs over range partitions rather
+    than in one task.
+    """
+    d = _as_date(as_of)
+    start = dates.lookback_start(d)
+    net = (
+        ledger.where((F.col("day") >= start) & (F.col("day") < d) & F.col("saletype").isin(SALE, SALE_RETURN))
+        .groupBy("goodsid")
+        .agg(F.sum(_signed_qty(SALE, SALE_RETURN, F.col("amount"))).cast("decimal(38,2)").alias("net_amount"))
+    )
+    # One ranking over every product: positive net sales first (descending), the rest after them unranked.
+    positive = F.when(F.col("net_amount") > 0, F.col("net_amount"))
+    ranked = running_total(
+        net.withColumn("_positive", positive), "_positive",
+        [F.col("_positive").desc_nulls_last(), F.col("goodsid").asc()], num_partitions,
+        rank="_rank", cumulative="_cum", total="_total",
+    )
+    before = F.col("_cum") - F.col("net_amount")
+    a_limit, b_limit = (F.lit(x).cast("decimal(3,2)") for x in limits)
+    ranked = ranked.withColumn("sales_rank", F.when(F.col("_positive").isNotNull(), F.col("_rank")))
+    cls = (
+        F.when(F.col("sales_rank").isNull(), F.lit("C"))
+        .when(before < a_limit * F.col("_total"), F.lit("A"))
+        .when(before < b_limit * F.col("_total"), F.lit("B"))
+        .otherwise(F.lit("C"))
+    )
+    share = F.when(F.col("sales_rank").isNotNull(), F.col("_cum").cast("double") / F.col("_total").cast("double"))
+    out = ranked.join(goods.select("goodsid", "goodsname"), "goodsid", "left")
+    return out.select(
+        "goodsid", "goodsname", "net_amount", "sales_rank", share.alias("cum_share"), cls.alias("abc_class"),
+        d.alias("as_of"),
+    )

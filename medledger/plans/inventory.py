@@ -101,3 +101,9 @@ def stock_cover_days(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """Days of stock cover per product at the as-of date."""
     t = Tables(spark, data_dir)
     return inv.stock_cover_days(t.stock, t.ledger, t.goods, as_of)
+
+
+def abc_classes(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """ABC classes of products by cumulative share of net sales money since the look-back start."""
+    t = Tables(spark, data_dir)
+    return inv.abc_classes(t.ledger, t.goods, as_of)
