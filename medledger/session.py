@@ -66,6 +66,10 @@ def spread(df: DataFrame) -> DataFrame:
     A scan with fewer splits than task slots (one small file, one row group)
     would parse all its rows in a few tasks.  Large inputs already have more
     splits than slots and pass through unchanged, with no extra shuffle.
+
+    Only for a DataFrame read straight from storage or a cached batch: on a
+    plan with a shuffle, counting its partitions would run that shuffle once
+    just to count, and the action would run it again.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -5,6 +5,7 @@ import io
 import os
 import re
 import tempfile
+import uuid
 from collections import Counter
 
 import pytest
@@ -252,3 +253,21 @@ def test_plans_stay_in_the_jvm(spark, job, _):
     assert "Scan parquet" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("build", [
+    lambda log: ch.decode_changes(log),
+    lambda log: ch.decode_changes(log, distinct=False),
+    lambda log: ch.change_rejects(log),
+])
+def test_building_change_plans_runs_no_job(spark, build):
+    # Counting the partitions of a deduplicated plan would run its shuffle before the action runs it again.
+    log = read_table(spark, data_dir("sf0.001"), "change_log")
+    sc = spark.sparkContext
+    group = f"plan-only-{uuid.uuid4().hex}"
+    sc.setJobGroup(group, "build without running")
+    try:
+        build(log)
+        assert list(sc.statusTracker().getJobIdsForGroup(group)) == []
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
