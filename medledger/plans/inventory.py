@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medledger.operators import inventory as inv
 from medledger.sources import jdbc
@@ -65,7 +66,9 @@ def reorder_alert(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     rows = inv.cast_to_schema(reorder_report(spark, data_dir, as_of), inv.REORDER_SINK_SCHEMA)
     jdbc.jdbc_write(rows, conn, "REORDER_ALERT", "overwrite")
     back = jdbc.jdbc_table_scan(spark, conn, "REORDER_ALERT")
-    return inv.cast_to_schema(back.toDF(*[c.lower() for c in back.columns]), inv.REORDER_SINK_SCHEMA)
+    stored = inv.cast_to_schema(back.toDF(*[c.lower() for c in back.columns]), inv.REORDER_SINK_SCHEMA)
+    # The report table keeps product ids as INT; the report gives them as BIGINT like every other product id.
+    return stored.withColumn("goodsid", F.col("goodsid").cast("bigint"))
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

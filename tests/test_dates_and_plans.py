@@ -70,3 +70,14 @@ def test_type_filter_reaches_the_scan(spark):
     plan = _plan(warehouse.filter_movements(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(saletype), In(saletype" in plan or "In(saletype" in plan
     assert "GreaterThanOrEqual(day,2019-07-01)" in plan
+
+
+def test_reorder_report_types_after_the_database_round_trip(spark):
+    from medledger.plans import inventory
+
+    df = inventory.reorder_alert(spark, data_dir("sf0.001"))
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("qty", "double"), ("avgqty", "double"), ("goodsid", "bigint"), ("goodsname", "string"),
+        ("goodsspetype", "string"), ("approvedno", "string"), ("suppliername", "string"), ("batch", "string"),
+        ("lots", "string"), ("changel", "decimal(18,4)"), ("cfr_date", "date"),
+    ]
