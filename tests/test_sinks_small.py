@@ -54,3 +54,33 @@ def test_bulk_lines_round_trip(spark):
     assert [b for _, b in pairs] == ['{"a":"甲"}', '{"a":null}']
     plain = search.bulk_lines(docs.select("body"), "w", with_ids=False).collect()
     assert all(json.loads(r.value.split("\n")[0]) == {"index": {"_index": "w"}} for r in plain)
+
+
+def test_wholesale_margin_appends_its_lines_by_month(spark):
+    import glob
+    import os
+
+    from medledger.plans import wholesale
+
+    from .conftest import data_dir
+
+    previous = spark.conf.get("spark.medledger.root")
+    root = tempfile.mkdtemp(prefix="medledger-lines-")
+    spark.conf.set("spark.medledger.root", root)
+    try:
+        rows = wholesale.wholesale_margin(spark, data_dir("sf0.001")).collect()
+        wholesale.wholesale_margin(spark, data_dir("sf0.001")).collect()
+    finally:
+        spark.conf.set("spark.medledger.root", previous)
+    path = os.path.join(root, "medledger", "wholesale_lines")
+    files_written = glob.glob(os.path.join(path, "pardate=*", "*.csv"))
+    assert files_written
+    with open(files_written[0], encoding="utf-8") as f:
+        assert not f.readline().startswith("wareqty")
+    back = spark.read.schema(wholesale.CSV_SCHEMA).option("header", "false").csv(path)
+    months = {r.sdate[:6] for r in rows}
+    assert {r.pardate for r in back.select("pardate").distinct().collect()} == months
+    # Two runs append the month's lines twice.
+    want = sorted(tuple(r) for r in rows)
+    got = sorted(tuple(r)[:-1] for r in back.collect())
+    assert got == sorted(want + want)
