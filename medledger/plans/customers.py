@@ -29,9 +29,14 @@ def conform_source(spark: SparkSession, data_dir: str, system: str = DEFAULT_SYS
 
 
 def union_sources(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
+    """The conformed rows of all seven systems stacked, optionally without repeated rows.
+
+    All systems' rows sit in one input table here, so one pass conforms them
+    together: the same rows as stacking each system's conform, for one scan
+    instead of seven.  Separate per-system tables stack with ``cu.union_sources``.
+    """
     t = Tables(spark, data_dir)
-    frames = [cu.conform(t.source_customers, t.area, (s,)) for s in SOURCE_SYSTEMS]
-    return cu.union_sources(frames, distinct)
+    return cu.union_sources([cu.conform(t.source_customers, t.area, SOURCE_SYSTEMS)], distinct)
 
 
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:

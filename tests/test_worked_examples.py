@@ -237,3 +237,20 @@ def test_goods_catalog_lookups(spark):
     assert (out[1].vendor_name, out[1].gdtype, out[1].classid, out[1].formula_name) == ("厂A", None, 2, "片剂")
     assert (out[2].vendor_name, out[2].gdtype, out[2].formula_name) == (None, None, None)
     assert len(catalog.CATALOG_COLUMNS) == 18
+
+
+def test_one_pass_conform_equals_stacking_each_system(spark):
+    from collections import Counter
+
+    from medledger.functions.rules import SOURCE_SYSTEMS
+    from medledger.plans import customers
+    from medledger.sources.tables import Tables
+
+    from .conftest import data_dir
+
+    t = Tables(spark, data_dir("odd"))
+    for distinct in (False, True):
+        stacked = cu.union_sources([cu.conform(t.source_customers, t.area, (s,)) for s in SOURCE_SYSTEMS], distinct)
+        one_pass = customers.union_sources(spark, data_dir("odd"), distinct)
+        assert one_pass.columns == stacked.columns
+        assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, stacked.collect()))
