@@ -1,4 +1,4 @@
-"""Stock reports: reorder alerts, slow movers, near-expiry lots, stock on hand, cover and ABC classes.
+"""Stock reports: reorder alerts, slow movers, near-expiry lots, stock on hand, cover, ABC classes and recall exposure.
 
 Each report is aggregated before it is joined: stock is summed per lot and
 day, purchases per lot and supplier, sales per lot, and only those summaries
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.functions import dates
+from medledger.functions.rules import channel_of
 from medledger.operators.ranking import running_total
 from medledger.operators.warehouse import (
     MOVEMENT_TYPES, PURCHASE, PURCHASE_RETURN, SALE, SALE_RETURN, latest_day, supplier_names,
@@ -347,3 +348,39 @@ def abc_classes(ledger: DataFrame, goods: DataFrame, as_of, limits=ABC_LIMITS,
         "goodsid", "goodsname", "net_amount", "sales_rank", share.alias("cum_share"), cls.alias("abc_class"),
         d.alias("as_of"),
     )
+
+
+def lot_recall_exposure(ledger: DataFrame, parties: DataFrame, lots: str | None = None) -> DataFrame:
+    """Per lot key and customer: quantity shipped, returned and still out, with the first and last movement day.
+
+    Traces a recalled lot to the customers that received it.  Movements are
+    sales and sales returns (exact type text); copies of a movement (same
+    movement id, equal rows) count once.  Movements without a customer id stay
+    under a null customer, so every shipped unit of a lot is accounted for.
+    ``lots`` restricts the report to one lot number, filtered at the scan.
+
+    Copies are removed and quantities summed per lot and customer in two
+    aggregates that Spark combines map-side, so a lot shipped to one customer
+    thousands of times reaches its task as partial sums, not raw rows.
+    """
+    keys = ["goodsid", "lots", "batch", "customerid"]
+    moves = ledger.where(F.col("saletype").isin(SALE, SALE_RETURN))
+    if lots is not None:
+        moves = moves.where(F.col("lots") == lots)
+    once = moves.select(*keys, "saledtlid", "saletype", "qty", "day").distinct()
+    per = once.groupBy(*keys).agg(
+        F.sum(F.when(F.col("saletype") == SALE, F.col("qty"))).alias("_shipped"),
+        F.sum(F.when(F.col("saletype") == SALE_RETURN, F.col("qty"))).alias("_returned"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    shipped = F.coalesce(F.col("_shipped"), F.lit(0)).cast("decimal(38,4)")
+    returned = F.coalesce(F.col("_returned"), F.lit(0)).cast("decimal(38,4)")
+    customers = parties.where(F.col("side") == "customer").select(
+        F.col("id").alias("customerid"), F.col("name").alias("customername"),
+        channel_of(F.col("business_type")).alias("channel_name"),
+    )
+    return per.join(customers, "customerid", "left").select(
+        *keys, "customername", "channel_name", shipped.alias("shipped_qty"), returned.alias("returned_qty"),
+        (shipped - returned).cast("decimal(38,4)").alias("net_qty"), "first_day", "last_day",
+    )

@@ -110,3 +110,9 @@ def abc_classes(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataF
     """ABC classes of products by cumulative share of net sales money since the look-back start."""
     t = Tables(spark, data_dir)
     return inv.abc_classes(t.ledger, t.goods, as_of)
+
+
+def lot_recall_exposure(spark: SparkSession, data_dir: str, lots: str | None = None) -> DataFrame:
+    """Per lot and customer, the quantity shipped, returned and still out: whom to call when a lot is recalled."""
+    t = Tables(spark, data_dir)
+    return inv.lot_recall_exposure(t.ledger, t.parties, lots)

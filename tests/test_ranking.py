@@ -1,4 +1,4 @@
-"""Global rank and running total over range partitions, and the ABC classes built on it."""
+"""Global rank and running total over range partitions, the ABC classes built on it, and lot recall exposure."""
 
 import datetime as dt
 import random
@@ -79,3 +79,39 @@ def test_abc_classes_without_positive_sales(spark):
     goods = spark.createDataFrame([(1, "g1")], "goodsid bigint, goodsname string")
     (r,) = inv.abc_classes(ledger, goods, "2019-10-20").collect()
     assert (r.net_amount, r.sales_rank, r.cum_share, r.abc_class) == (Decimal("-4.00"), None, None, "C")
+
+
+def test_lot_recall_exposure_worked_example(spark):
+    # Made-up movements of one product in two lots, and made-up parties.
+    d1, d2, d3 = dt.date(2019, 8, 1), dt.date(2019, 8, 5), dt.date(2019, 9, 1)
+    rows = [
+        (1, 7, "L1", "B", 100, SALE, Decimal("10"), d1),
+        (2, 7, "L1", "B", 100, SALE, Decimal("5"), d2),
+        (2, 7, "L1", "B", 100, SALE, Decimal("5"), d2),         # a copy of movement 2 counts once
+        (3, 7, "L1", "B", 100, SALE_RETURN, Decimal("3"), d3),
+        (4, 7, "L1", "B", 200, SALE_RETURN, Decimal("2"), d1),  # returned more than shipped here: net -2
+        (5, 7, "L1", "B", None, SALE, Decimal("1"), d1),        # no customer id: kept under null
+        (6, 7, "L1", "B", 300, SALE, Decimal("4"), d2),         # customer not in the parties table
+        (7, 7, "L1", "B", 100, "销售出库 ", Decimal("50"), d2),  # padded type text is not a sale
+        (8, 7, "L1", "B", 100, PURCHASE, Decimal("90"), d1),
+        (9, 7, "L2", "B", 100, SALE, Decimal("8"), d3),
+    ]
+    ledger = spark.createDataFrame(
+        rows, "saledtlid bigint, goodsid bigint, lots string, batch string, customerid bigint, saletype string, "
+              "qty decimal(18,4), day date")
+    parties = spark.createDataFrame(
+        [(100, "customer", "甲医院", "医院"), (100, "supplier", "乙药业", "生产"), (200, "customer", "丙药店", "零售")],
+        "id bigint, side string, name string, business_type string")
+    out = inv.lot_recall_exposure(ledger, parties)
+    got = {(r.lots, r.customerid): (r.customername, r.channel_name, r.shipped_qty, r.returned_qty, r.net_qty,
+                                    r.first_day, r.last_day) for r in out.collect()}
+    assert got == {
+        ("L1", 100): ("甲医院", "医疗板块", Decimal("15"), Decimal("3"), Decimal("12"), d1, d3),
+        ("L1", 200): ("丙药店", "终端板块", Decimal("0"), Decimal("2"), Decimal("-2"), d1, d1),
+        ("L1", None): (None, None, Decimal("1"), Decimal("0"), Decimal("1"), d1, d1),
+        ("L1", 300): (None, None, Decimal("4"), Decimal("0"), Decimal("4"), d2, d2),
+        ("L2", 100): ("甲医院", "医疗板块", Decimal("8"), Decimal("0"), Decimal("8"), d3, d3),
+    }
+    assert out.count() == 5
+    only = inv.lot_recall_exposure(ledger, parties, lots="L2").collect()
+    assert [(r.lots, r.customerid, r.net_qty) for r in only] == [("L2", 100, Decimal("8"))]
