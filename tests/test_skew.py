@@ -1,4 +1,4 @@
-"""A lot key holding a third of all movements: the fact is still exact when its join partitions are split."""
+"""A lot key holding a third of all movements: the fact and the lot reports stay exact when partitions are split."""
 
 import contextlib
 import datetime as dt
@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from medledger import plans
-from medledger.plans import warehouse
+from medledger.plans import inventory, warehouse
 from medledger.sources.tables import SCHEMAS
 
 from .compare import assert_same
@@ -48,22 +48,36 @@ def _skewed_tables(spark, folder):
         shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
 
 
-def test_hot_lot_key_fact_exact_with_split_partitions(spark):
-    folder = tempfile.mkdtemp(prefix="medledger-skew-")
-    _skewed_tables(spark, folder)
+@contextlib.contextmanager
+def _skew_settings(spark):
     old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     try:
         for k, v in SKEW_CONF.items():
             spark.conf.set(k, v)
-        fact = warehouse.sale_fact(spark, folder)
-        assert_same(fact, folder, plans.expected_sql("warehouse_build"), require_rows=True)
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            fact.explain()
-        assert "skew=true" in buf.getvalue()
+        yield
     finally:
         for k, v in old.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_lot_key_fact_exact_with_split_partitions(spark):
+    folder = tempfile.mkdtemp(prefix="medledger-skew-")
+    _skewed_tables(spark, folder)
+    with _skew_settings(spark):
+        fact = warehouse.sale_fact(spark, folder)
+        assert_same(fact, folder, plans.expected_sql("warehouse_build"), require_rows=True)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            fact.explain()
+        assert "skew=true" in buf.getvalue()
+
+
+def test_hot_lot_key_reports_exact_with_small_partitions(spark):
+    folder = tempfile.mkdtemp(prefix="medledger-skew-")
+    _skewed_tables(spark, folder)
+    with _skew_settings(spark):
+        for name in ("lot_recall_exposure", "abc_classes"):
+            assert_same(getattr(inventory, name)(spark, folder), folder, plans.expected_sql(name), require_rows=True)
