@@ -2,6 +2,7 @@
 
     python -m medledger warehouse.warehouse_build /data/erp --output /data/out/fact --format parquet
     python -m medledger inventory.reorder_report /data/erp --as-of 2019-10-20 --output /data/out/reorder
+    python -m medledger inventory.lot_recall_exposure /data/erp --lots 190121-1 --output /data/out/recall
 
 The job is ``<plans module>.<function>``; ``data_dir`` holds the input tables.
 Without ``--output`` the row count is printed.  The session comes from
@@ -37,10 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--month")
+    parser.add_argument("--lots", help="one lot number, for jobs that report on a single lot")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     params = inspect.signature(job).parameters
-    kwargs = {k: v for k, v in (("as_of", args.as_of), ("month", args.month)) if v and k in params}
+    given = (("as_of", args.as_of), ("month", args.month), ("lots", args.lots))
+    kwargs = {k: v for k, v in given if v and k in params}
     spark = SparkSession.builder.appName(f"medledger {args.job}").getOrCreate()
     df = job(spark, args.data_dir, **kwargs)
     if args.output:
