@@ -36,8 +36,12 @@ from medledger.session import shared_root
 
 #: Prefix shingles held by more classes than this are frequent: combined in twos. Such combinations are compared in tiles.
 FREQUENT = 8
+#: Combinations held by at most this many classes are compared once for each distinct group of classes.
+GROUPED = 64
 #: Classes in a block of a tile.
 BLOCK = 2048
+#: Up to so many rows of ids are sent to the texts; beyond, the texts are shuffled to them.
+SENT_ROWS = 200_000
 
 
 def _level(n: int) -> int:
@@ -62,8 +66,8 @@ def _prefix(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketch(found: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of 4 * 2**level cells; one shingle changes one bit."""
-    cells = 4 << max(_level(len(found)), 4)
+    """Parity of the number of shingles in each of 2 * 2**level cells; one shingle changes one bit."""
+    cells = 2 << max(_level(len(found)), 5)
     counts = np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -87,27 +91,37 @@ def _describe(size: int, percent: int):
     return rows
 
 
+def _pairs_in_groups(tokens: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Signatures of all pairs of tokens in the same group; tokens are sorted."""
+    order = np.argsort(groups, kind="stable")
+    tokens, groups, found = tokens[order], groups[order], []
+    for apart in range(1, len(tokens)):
+        same = groups[apart:] == groups[:-apart]
+        if not same.any():
+            break
+        found.append(mix(tokens[:-apart][same] * np.uint64(3) + tokens[apart:][same]))
+    return np.concatenate(found) if found else tokens[:0]
+
+
 def _combine(percent: int):
     """Combinations of two frequent prefix shingles of the same group, at each level that partners may have."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            signatures, nodes = [], []
+            signatures, sizes, nodes = [np.empty(0, np.uint64)], [], []
             for node, n, tokens in zip(batch["node"], batch["n"], batch["tokens"], strict=True):
                 tokens = np.sort(np.asarray(tokens, np.int64).view(np.uint64))
                 low, high = _partners(n, percent)
                 for level in range(low, high + 1):
-                    groups = mix(tokens) % np.uint64(_groups(level, percent))
-                    for group in np.unique(groups):
-                        own = tokens[groups == group]
-                        i, j = np.triu_indices(len(own), 1)
-                        signatures.append(mix(mix(own[i] + np.uint64(level)) + own[j]).view(np.int64))
-                        nodes.append(np.full(len(i), node))
-            yield pd.DataFrame({"signature": np.concatenate(signatures or [np.empty(0, np.int64)]),
-                                "node": np.concatenate(nodes or [np.empty(0, np.int64)])})
+                    found = _pairs_in_groups(tokens, tokens % np.uint64(_groups(level, percent)))
+                    signatures.append(found + np.uint64(level))
+                    sizes.append(len(found))
+                    nodes.append(node)
+            yield pd.DataFrame({"signature": np.concatenate(signatures).view(np.int64),
+                                "node": np.repeat(np.array(nodes, np.int64), sizes)})
     return rows
 
 
-def _distances(n: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+def _distances(n: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
     """Lower bounds of the number of shingles by which sets differ; infinite where they rule a link out."""
     levels = np.array([_level(int(x)) for x in n])
     cost = np.full((len(n), len(n)), np.inf, np.float32)
@@ -141,11 +155,10 @@ def _compare_tiles(percent: int, forest: bool):
 
     Tiles come whole and in order; one may reach over several batches.
     """
-    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        node, part = tile["node"].to_numpy(), tile["component"].to_numpy()
+    def pairs(node: np.ndarray, part: np.ndarray, n: np.ndarray, sketches: np.ndarray) -> np.ndarray:
         if (part == part[0]).all():
-            return pd.DataFrame({"a": node[:0], "b": node[:0]})
-        cost = _distances(tile["n"].to_numpy(), list(tile["sketch"]), percent)
+            return np.empty((2, 0), np.int64)
+        cost = _distances(n, sketches, percent)
         cost[part[:, None] == part[None, :]] = np.inf
         if forest:
             b = spanning_parents(cost)
@@ -153,25 +166,30 @@ def _compare_tiles(percent: int, forest: bool):
             b = b[a]
         else:
             a, b = np.nonzero(np.triu(cost < np.inf))
-        return pd.DataFrame({"a": node[np.minimum(a, b)], "b": node[np.maximum(a, b)]})
+        return np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])])
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
-        for batch in batches:
-            if not len(batch):
+        for batch in _and_end(batches):
+            whole = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if whole is None or not len(whole):
                 continue
-            batch = pd.concat([rest, batch], ignore_index=True) if rest is not None else batch
-            keys = batch[["signature", "i", "j"]].to_numpy()
-            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1])
-            found = [pairs(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            rest = batch.iloc[starts[-1]:]
+            keys = whole[["signature", "i", "j"]].to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(whole)]])
+            if batch is not None:
+                rest, starts = whole.iloc[starts[-2]:], starts[:-1]
+            columns = [whole[c].to_numpy() for c in ("node", "component", "n", "sketch")]
+            found = [pairs(*[c[x:y] for c in columns]) for x, y in zip(starts[:-1], starts[1:], strict=True)]
             if found:
-                yield pd.concat(found, ignore_index=True).drop_duplicates()
-        if rest is not None:
-            yield pairs(rest)
+                yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
     return rows
 
 
+def _and_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
+    yield from batches
+    yield None
+
+
 def _compare_in_tiles(members: DataFrame, classes: DataFrame, percent: int, forest: bool) -> DataFrame:
     """Candidates among the classes of each signature; ``members`` has ``signature, node, held, component``."""
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
@@ -185,13 +203,17 @@ def _compare_in_tiles(members: DataFrame, classes: DataFrame, percent: int, fore
 
 
 def _full_sets(size: int):
-    """Whole shingle sets of the texts that stand for their class; a row with the same id and another text is left out."""
+    """Whole shingle set of a text for each pair it is in; a row with the same id and another text is left out."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, last, own = WordHashes(), None, b""
         for batch in batches:
-            sets = [shingles(hashes.of(words(text)), size) for text in batch["text"]]
-            own = [_key(s) == key for s, key in zip(sets, batch["key"], strict=True)]
-            yield pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() for s in sets]})[own]
+            found = []
+            for text, key in zip(batch["text"], batch["key"], strict=True):
+                if (text, key) != last:
+                    full = shingles(hashes.of(words(text)), size)
+                    last, own = (text, key), full.tobytes() if _key(full) == key else None
+                found.append(own)
+            yield batch[["a", "b"]].assign(shingles=found)[[x is not None for x in found]]
     return rows
 
 
@@ -199,7 +221,7 @@ def _verify(percent: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
+            for x, y in batch["sets"]:
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
@@ -209,13 +231,15 @@ def _verify(percent: int):
 
 def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """``a, b, linked`` for candidate pairs of classes, by exact similarity of their full sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        classes.select("node", F.col("id").alias("own"), "key"), "node")
-    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("own"))).select("node", "key", "text").mapInPandas(
-        _full_sets(size), "node long, shingles binary").checkpoint()
-    x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").mapInPandas(_verify(percent), "a long, b long, linked boolean")
+    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(
+        classes.select("node", F.col("id").alias("own"), "key"), "node").checkpoint()
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
+    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("own"))).select("a", "b", "key", "text").mapInPandas(
+        _full_sets(size), "a long, b long, shingles binary")
+    # Two classes never have equal sets, so repeated rows of a text leave two sets for each pair.
+    return sets.groupBy("a", "b").agg(F.collect_set("shingles").alias("sets")).mapInPandas(
+        _verify(percent), "a long, b long, linked boolean")
 
 
 def _held(members: DataFrame) -> DataFrame:
@@ -237,6 +261,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     stays null and never names a component that has another id.  Other
     columns of ``docs`` play no part.
     """
+    if not 75 <= percent <= 100:
+        raise ValueError("percent must be from 75 to 100: smaller sets may link by fewer shingles than are indexed")
     shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = texts.mapInPandas(
@@ -254,7 +280,13 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     frequent = tokens.where(F.col("held") > FREQUENT).groupBy("node").agg(F.collect_list("signature").alias("tokens"))
     combined = _held(frequent.join(classes.select("node", "n"), "node").mapInPandas(
-        _combine(percent), "signature long, node long")).withColumn("component", F.col("node")).checkpoint()
+        _combine(percent), "signature long, node long").checkpoint())
+    grouped = combined.where(F.col("held") <= GROUPED).groupBy("signature").agg(
+        F.array_sort(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
+    grouped = grouped.select(F.xxhash64("nodes").alias("signature"), F.explode("nodes").alias("node"),
+                             F.size("nodes").cast("long").alias("held"))
+    combined = combined.where(F.col("held") > GROUPED).select("signature", "node", "held").union(grouped).withColumn(
+        "component", F.col("node")).checkpoint()
     forest = _compare_in_tiles(combined, classes, percent, forest=True)
 
     pairs = rare.union(forest).distinct().checkpoint()

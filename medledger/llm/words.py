@@ -46,5 +46,5 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     last = len(hashes) - size + 1
     run = np.full(last, np.uint64(size))
     for k in range(size):
-        run = mix(run * _STEP + hashes[k:k + last])
-    return np.unique(run)
+        run = run * _STEP + hashes[k:k + last]
+    return np.unique(mix(run))
