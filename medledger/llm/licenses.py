@@ -4,13 +4,16 @@ Lines, paragraphs and the whole text are normalised (lower case, only letters
 and digits) and compared to each template by the Dice coefficient of their sets
 of neighbouring word pairs.  The coefficient of two sets is at most twice the
 smaller size over the sum of both, so templates of too different a size are
-never compared, and most of a text is compared to none.
+never compared.  A part must also share two thirds or so of a template's pairs,
+so it holds one of any third of them; most of a text holds none of the longest
+and is compared to no template.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +75,8 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         raise ValueError("no template holds two words")
     low = min(t["size"] for t in known) * threshold / (2 - threshold)
     high = max(t["size"] for t in known) * (2 - threshold) / threshold
+    telling = sorted({pair for t in known for pair in sorted(t["pairs"], key=len, reverse=True)[
+        :t["size"] - ceil(t["size"] * threshold / (2 - threshold) - 1e-9) + 1]})
     catalog = F.from_json(F.lit(json.dumps(known)), "array<struct<license string, pairs array<string>, size int>>")
 
     text = F.col("text")
@@ -87,7 +92,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     words = F.split(F.trim(F.regexp_replace(F.lower("own"), r"[^\p{L}\p{N}]+", " ")), " ")
     found = found.where(F.length("own") > 2 * low).select("id", "part", "position", F.explode(F.array(words)).alias("words"))
     found = found.where(F.size("words") > max(low, 1)).select("id", "part", "position", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
-    found = found.where(F.size("pairs").between(low, high))
+    found = found.where(F.size("pairs").between(low, high) & F.arrays_overlap("pairs", F.lit(telling)))
 
     size = F.size("pairs")
     near = F.filter(catalog, lambda t: 2 * F.least(t["size"], size) >= threshold * (t["size"] + size))
