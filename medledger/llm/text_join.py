@@ -12,8 +12,8 @@ share several of their first shingles, the *prefix*:
   groups, so that a similar pair sharing at most one rare shingle shares two
   frequent ones of the same group.
 
-Texts with equal sets are one class and are compared once.  A combination held
-by many classes is compared in tiles, on parity sketches whose distance never
+Texts with equal sets are one class and are compared once.  The classes that hold
+a combination are compared in tiles, on parity sketches whose distance never
 exceeds the true one; a tile returns a spanning forest of what it cannot rule
 out, never all its pairs.  Every candidate is then verified on full sets, and
 pairs that a failed forest edge may have stood for are verified one by one.
@@ -276,20 +276,19 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.array_sort(F.collect_list("node")).alias("nodes"))
     rare = members.select("nodes", F.posexplode("nodes").alias("at", "a")).select(
         "a", F.explode(F.slice("nodes", F.col("at") + 2, FREQUENT)).alias("b"))
-    rare = rare.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where("shared > 1").select("a", "b")
+    rare = rare.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where("shared > 1")
 
     frequent = tokens.where(F.col("held") > FREQUENT).groupBy("node").agg(F.collect_list("signature").alias("tokens"))
     combined = _held(frequent.join(classes.select("node", "n"), "node").mapInPandas(
         _combine(percent), "signature long, node long").checkpoint())
     grouped = combined.where(F.col("held") <= GROUPED).groupBy("signature").agg(
-        F.array_sort(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
+        F.array_sort(F.collect_list("node")).alias("nodes")).select("nodes").union(
+        rare.select(F.array("a", "b"))).distinct()
     grouped = grouped.select(F.xxhash64("nodes").alias("signature"), F.explode("nodes").alias("node"),
                              F.size("nodes").cast("long").alias("held"))
     combined = combined.where(F.col("held") > GROUPED).select("signature", "node", "held").union(grouped).withColumn(
         "component", F.col("node")).checkpoint()
-    forest = _compare_in_tiles(combined, classes, percent, forest=True)
-
-    pairs = rare.union(forest).distinct().checkpoint()
+    pairs = _compare_in_tiles(combined, classes, percent, forest=True).checkpoint()
     checked = _verified(pairs, texts, classes, size, percent).checkpoint()
     links = checked.where("linked").select("a", "b")
     parts = connected_components(links).checkpoint()
