@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.operators.ids import assign_ids
+from medledger.session import shared_root
 
 Run = tuple[tuple[int, ...], int]  # lengths in one sequence, longest first, and the number of such sequences
 
@@ -185,12 +186,14 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, keep: list[st
     every executor and name a tokenizer that drops white space.
     """
     spark = docs.sparkSession
+    shared_root(spark)
     order = [c.alias(f"_order{k}") for k, c in enumerate(order_by or [])]
     kept = docs.select(*[F.col(c) for c in (keep or ["doc_id"])], *order, F.col(text_column).alias("text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
     schema = f"{fields}, piece int, start long, length long, ids_crc32 long"
-    pieces = assign_ids(kept.mapInPandas(_cut(tokenizer_path, length), schema),
-                        [F.col("length"), *[F.col(f"_order{k}") for k in range(len(order))]], name="rank")
+    # Kept first: numbering reads its input twice, to find ranges and to fill them.
+    pieces = kept.mapInPandas(_cut(tokenizer_path, length), schema).checkpoint()
+    pieces = assign_ids(pieces, [F.col("length"), *[F.col(f"_order{k}") for k in range(len(order))]], name="rank")
 
     histogram = np.zeros(length + 1, np.int64)
     for size, count in pieces.groupBy("length").count().collect():  # at most one row per length
