@@ -50,19 +50,19 @@ def _level(n: int) -> int:
 
 def _groups(level: int, percent: int) -> int:
     """Groups that frequent shingles are dealt into, for sets of about 2**level shingles."""
-    return max(1, round((100 - percent) * 2**level / 400))
+    return max(1, round((100 - percent) * 2**level / 200))
 
 
-def _partners(n: int, percent: int) -> tuple[int, int]:
-    """Levels of the smallest and largest set that a set of n shingles can be similar to."""
-    return _level(-(-n * percent // 100)), _level(n * 100 // percent)
+def _largest_partner(n: int, percent: int) -> int:
+    """Level of the largest set that a set of n shingles can be similar to."""
+    return _level(n * 100 // percent)
 
 
 def _prefix(found: np.ndarray, percent: int) -> np.ndarray:
     n = len(found)
     if not n:
         return found
-    return found[: n + (-n * percent // 100) + 2 + _groups(_partners(n, percent)[1], percent)]
+    return found[: n + (-n * percent // 100) + 2 + _groups(_largest_partner(n, percent), percent)]
 
 
 def _sketch(found: np.ndarray) -> bytes:
@@ -104,14 +104,16 @@ def _pairs_in_groups(tokens: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def _combine(percent: int):
-    """Combinations of two frequent prefix shingles of the same group, at each level that partners may have."""
+    """Combinations of two frequent prefix shingles of the same group.
+
+    Two sets meet at the level of the larger, so each is combined at its own level and at that of larger partners.
+    """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             signatures, sizes, nodes = [np.empty(0, np.uint64)], [], []
             for node, n, tokens in zip(batch["node"], batch["n"], batch["tokens"], strict=True):
                 tokens = np.sort(np.asarray(tokens, np.int64).view(np.uint64))
-                low, high = _partners(n, percent)
-                for level in range(low, high + 1):
+                for level in range(_level(n), _largest_partner(n, percent) + 1):
                     found = _pairs_in_groups(tokens, tokens % np.uint64(_groups(level, percent)))
                     signatures.append(found + np.uint64(level))
                     sizes.append(len(found))
