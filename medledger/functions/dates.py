@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from medledger.functions.measures import text_to_double
+
 # Earliest and latest day numbers (days since 1970-01-01) of years 0001 to 9999.
 MIN_EPOCH_DAY = -719162
 MAX_EPOCH_DAY = 2932896
@@ -75,7 +77,7 @@ def epoch_days_to_date(text: Column) -> Column:
     Any fraction is cut toward zero.  Text that is no number, the text ``null``
     and days outside years 0001-9999 give null.
     """
-    days = text.try_cast("double")
+    days = text_to_double(text)
     whole = F.when(
         (days >= F.lit(MIN_EPOCH_DAY)) & (days < F.lit(MAX_EPOCH_DAY + 1)),
         days.try_cast("int"),

@@ -32,14 +32,19 @@ def signed(c: Column, negate: Column) -> Column:
     return F.when(negate, negate_int(c)).otherwise(c)
 
 
+def text_to_double(text: Column) -> Column:
+    """Decimal or exponent form as a double; null for all else, such as ``12D``, ``1f`` and ``NaN``, which a cast takes."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def text_to_int(text: Column) -> Column:
     """Text cell read as a double, then cut toward zero to INT; null when malformed or out of range."""
-    return text.try_cast("double").try_cast("int")
+    return text_to_double(text).try_cast("int")
 
 
 def text_to_long(text: Column) -> Column:
     """Text cell read as a double, then cut toward zero to BIGINT; null when malformed or out of range."""
-    return text.try_cast("double").try_cast("bigint")
+    return text_to_double(text).try_cast("bigint")
 
 
 def text_to_money(text: Column) -> Column:

@@ -45,7 +45,7 @@ def current_links(links: DataFrame) -> DataFrame:
 
 
 def conform_sales(lines: DataFrame, customer_map: DataFrame, goods_map: DataFrame, month: str | None = None) -> DataFrame:
-    """Map wholesale lines of one month to master customers and own products.
+    """Map wholesale lines to master customers and own products.
 
     ``lines`` has id, sdate (yyyyMMdd), goodsid, customerid, accountid,
     productnumber and amount; ``customer_map`` (customerid, pcd_id);
@@ -53,11 +53,9 @@ def conform_sales(lines: DataFrame, customer_map: DataFrame, goods_map: DataFram
     without a mapping are dropped; customers without one get id 0.  The sold
     count is multiplied by the map's quantity.  is_gift is 1 when
     ``amount / count * quantity < 1`` on the unconverted count, else 0 (a zero
-    count included).  ``month`` (yyyyMM) defaults to the latest month of the lines.
+    count included).  ``month`` (yyyyMM) takes the lines of one month only.
     """
-    month_col = F.substring(F.col("sdate"), 1, 6)
-    target = F.lit(month) if month else lines.select(F.max(month_col)).scalar()
-    rows = lines.where(month_col == target)
+    rows = lines.where(F.substring("sdate", 1, 6) == month) if month else lines
     cm = customer_map.select(F.col("customerid").alias("_cust"), "pcd_id")
     gm = goods_map.select(F.col("bus_goodsid").alias("_bus"), "ownproduct_id", "quantity")
     joined = rows.join(cm, rows["customerid"] == F.col("_cust"), "left").join(gm, rows["goodsid"] == F.col("_bus"))

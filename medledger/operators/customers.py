@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medledger.functions import text
-from medledger.functions.rules import OTHER_CLASS, SOURCE_SYSTEMS, class_rules_frame
+from medledger.functions.rules import OTHER_CLASS, class_rules_frame
 from medledger.operators.ids import assign_ids
 from medledger.session import shared_root
 
@@ -38,16 +38,17 @@ def with_area_names(rows: DataFrame, area: DataFrame) -> DataFrame:
     ).drop("_p_id", "_c_id")
 
 
-def conform(source_customers: DataFrame, area: DataFrame, systems=SOURCE_SYSTEMS, keep_system: bool = False) -> DataFrame:
-    """Map raw rows of ``systems`` to the eight shared text columns in one pass.
+def conform(source_customers: DataFrame, area: DataFrame, systems: tuple[str, ...] | None = None,
+            keep_system: bool = False) -> DataFrame:
+    """Map raw rows of ``systems`` (all by default, also ones not known here) to the eight shared text columns in one pass.
 
     id is the system code followed by the source id.  Province and city are
     area names for system 1000, the row's own columns for 3000 and '' for the
     others.  Only system n5000 falls back to the landline for a missing mobile.
     """
     sys_col = F.col("system")
-    rows = source_customers.where(sys_col.isin(*systems))
-    if "1000" in systems:
+    rows = source_customers.where(sys_col.isin(*systems)) if systems else source_customers
+    if not systems or "1000" in systems:
         rows = with_area_names(rows, area)
     else:
         rows = rows.withColumn("province_name", F.lit(None).cast("string")).withColumn(

@@ -166,6 +166,8 @@ REORDER_SINK_SCHEMA = [
     ("goodsspetype", "string"), ("approvedno", "string"), ("suppliername", "string"),
     ("batch", "string"), ("lots", "string"), ("changel", None), ("cfr_date", "date"),
 ]
+#: The stored report keeps whole product ids.
+REORDER_STORED_SCHEMA = [(name, "bigint" if name == "goodsid" else typ) for name, typ in REORDER_SINK_SCHEMA]
 
 
 def slow_movers(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of, ratio: float = 0.2) -> DataFrame:
@@ -272,16 +274,18 @@ def stock_on_hand(stock: DataFrame, ledger: DataFrame, parties: DataFrame, goods
 def stock_cover_days(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of) -> DataFrame:
     """Days of stock cover per product: latest stock over average daily net sales since the look-back start.
 
-    Stock is the sum over the latest stock day; sales are net of returns over
+    Stock is the sum over the latest stock day up to the as-of date; sales are net of returns over
     ``lookback_start <= day < as_of``, divided by the days in that window.  Both
     are aggregated per product before they meet in one join; cover is null
     without positive sales.
     """
     d = _as_date(as_of)
     start = dates.lookback_start(d)
-    on_hand = latest_snapshot(stock).groupBy("goodsid").agg(F.sum("qty").alias("stock_qty"))
+    stock = stock.where(F.col("day") <= d).select("goodsid", "warehouseid", "lots", "batch", "day", "qty")
+    on_hand = latest_snapshot(stock).distinct().groupBy("goodsid").agg(F.sum("qty").alias("stock_qty"))
     sold = (
         ledger.where((F.col("day") >= start) & (F.col("day") < d) & F.col("saletype").isin(SALE, SALE_RETURN))
+        .select("saledtlid", "goodsid", "saletype", "qty").distinct()
         .groupBy("goodsid")
         .agg(F.sum(_signed_qty(SALE, SALE_RETURN)).alias("_net"))
     )
@@ -308,8 +312,8 @@ def abc_classes(ledger: DataFrame, goods: DataFrame, as_of, limits=ABC_LIMITS,
     """ABC classes of products by their share of net sales money since the look-back start.
 
     Net sales are sale amounts minus sales-return amounts over
-    ``lookback_start <= day < as_of``, per product (repeated rows count each
-    time, as in the other reports).  Products with positive net sales are
+    ``lookback_start <= day < as_of``, per product; a movement delivered twice
+    counts once.  Products with positive net sales are
     ranked by net sales descending, then by id; a product is class A while the
     products ranked before it hold less than 80% of all positive net sales, B
     while they hold less than 95%, and C after that.  Products with no positive
@@ -323,6 +327,7 @@ def abc_classes(ledger: DataFrame, goods: DataFrame, as_of, limits=ABC_LIMITS,
     start = dates.lookback_start(d)
     net = (
         ledger.where((F.col("day") >= start) & (F.col("day") < d) & F.col("saletype").isin(SALE, SALE_RETURN))
+        .select("saledtlid", "goodsid", "saletype", "amount").distinct()
         .groupBy("goodsid")
         .agg(F.sum(_signed_qty(SALE, SALE_RETURN, F.col("amount"))).cast("decimal(38,2)").alias("net_amount"))
     )

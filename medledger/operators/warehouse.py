@@ -152,7 +152,7 @@ def month_end_stock(stock: DataFrame, include_latest: bool = True) -> DataFrame:
     return (
         closing_stock_rows(stock, include_latest)
         .groupBy("goodsid", F.col("day").alias("cfr_date"))
-        .agg(F.sum(measures.trunc_int(F.col("qty"))).alias("surplusqty"))
+        .agg(F.sum(measures.trunc_long(F.col("qty"))).alias("surplusqty"))
         .select("goodsid", "cfr_date", dates.ym("cfr_date").alias("cfr_month"), "surplusqty")
     )
 

@@ -3,7 +3,7 @@
 WITH net AS (
     SELECT goodsid,
            CAST(sum(CASE WHEN saletype = '销售出库' THEN amount ELSE -amount END) AS DECIMAL(38, 2)) AS net_amount
-    FROM ledger
+    FROM (SELECT DISTINCT saledtlid, goodsid, saletype, amount, day FROM ledger)
     WHERE day >= DATE '2019-07-01' AND day < DATE '2019-10-20' AND saletype IN ('销售出库', '销退验入')
     GROUP BY 1
 ),

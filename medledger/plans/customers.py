@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from medledger import session
 from medledger.functions import text
-from medledger.functions.rules import SOURCE_SYSTEMS
 from medledger.operators import customers as cu
 from medledger.operators.ids import assign_ids as number_rows
 from medledger.operators.places import area_ancestors as resolve_ancestors
@@ -18,7 +17,7 @@ from medledger.sources.tables import Tables
 DEFAULT_SYSTEM = "1000"
 
 
-def _conformed_new(t: Tables, systems=SOURCE_SYSTEMS) -> DataFrame:
+def _conformed_new(t: Tables, systems: tuple[str, ...] | None = None) -> DataFrame:
     rows = cu.conform(t.source_customers, t.area, systems, keep_system=True)
     return cu.new_rows(rows, t.customer_links)
 
@@ -36,7 +35,7 @@ def union_sources(spark: SparkSession, data_dir: str, distinct: bool = False) ->
     instead of seven.  Separate per-system tables stack with ``cu.union_sources``.
     """
     t = Tables(spark, data_dir)
-    return cu.union_sources([cu.conform(t.source_customers, t.area, SOURCE_SYSTEMS)], distinct)
+    return cu.union_sources([cu.conform(t.source_customers, t.area)], distinct)
 
 
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +131,7 @@ def fill_from(spark: SparkSession, data_dir: str) -> DataFrame:
                      text.fill_from(F.col("mobile"), F.col("landline")).alias("phone"))
 
 
-def locate_customers(spark: SparkSession, data_dir: str, systems=SOURCE_SYSTEMS) -> DataFrame:
+def locate_customers(spark: SparkSession, data_dir: str, systems: tuple[str, ...] | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return cu.locate_new_customers(_conformed_new(t, systems), t.province_city, t.area)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger import session
-from medledger.operators.ingest import split_valid
+from medledger.functions import dates
+from medledger.operators.ingest import invalid_reason, split_valid
 from medledger.sources import files
 from medledger.sources.tables import SCHEMAS, table_location
 from medledger.streaming import word_count as wc
@@ -19,17 +21,16 @@ DB = "medledger"
 def ingest_ledger_files(spark: SparkSession, source: str, target: str, quarantine: str, table: str | None = None) -> DataFrame:
     """Load raw ledger Parquet files into a month-partitioned movement table.
 
-    Files are read with the declared ledger schema.  Invalid rows go to the
-    quarantine table with a reason; valid rows, one per movement id, replace
+    Files are read with the declared ledger schema.  Invalid rows replace the
+    whole quarantine table, with a reason, so it always shows the last load;
+    valid rows, one per movement id, replace
     the months they cover (dynamic partition overwrite), so rerunning the
     same input, or restarting after a stop, leaves the same table.
     """
     raw = spark.read.schema(SCHEMAS["ledger"]).parquet(source)
     valid, invalid = split_valid(raw)
-    files.overwrite_partitions(
-        invalid.withColumn("month", F.coalesce(F.date_format("day", "yyyyMM"), F.lit("unknown"))),
-        quarantine, ["month"], "parquet",
-    )
+    files.overwrite_table(
+        invalid.withColumn("month", F.coalesce(F.date_format("day", "yyyyMM"), F.lit("unknown"))), quarantine, "parquet")
     if table:
         files.register_table(spark, table, valid.schema, target, "parquet", ["month"])
     files.overwrite_partitions(valid, target, ["month"], "parquet")
@@ -40,7 +41,8 @@ def ingest_ledger_files(spark: SparkSession, source: str, target: str, quarantin
     else:
         stored = spark.read.schema(valid.schema).parquet(target)
     # The table keeps months other loads wrote; return the months of this load.
-    return stored.join(valid.select("month").distinct(), "month", "left_semi")
+    months = raw.where(invalid_reason().isNull()).select(dates.ym_compact(F.col("day")).alias("month")).distinct()
+    return stored.join(months, "month", "left_semi")
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,12 @@ def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words of the documents' lines, read as a stream; per-batch counts are summed."""
+    """Count words of the documents' lines, read as a stream to its present end; per-batch counts are summed.
+
+    Each run counts its input from the start, in a folder of its own, so replaced input leaves no old words.
+    """
     path = table_location(data_dir, "documents")
-    base = session.table_path(spark, "word_count", session.input_digest(path))
+    base = session.table_path(spark, "word_count", uuid.uuid4().hex)
     reader = spark.readStream.schema(SCHEMAS["documents"])
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medledger.operators import inventory as inv
 from medledger.sources import jdbc
@@ -13,16 +12,11 @@ AS_OF = "2019-10-20"
 
 
 def report_connection(spark: SparkSession) -> jdbc.Connection:
-    """The reporting database: from the session conf, or an in-process Derby database for local sessions."""
+    """The reporting database that the session conf names."""
     conn = jdbc.connection_from_conf(spark)
-    if conn is not None:
-        return conn
-    if not spark.sparkContext.master.startswith("local"):
+    if conn is None:
         raise RuntimeError("set spark.medledger.jdbc.url to the reporting database")
-    return jdbc.Connection(
-        "jdbc:derby:memory:medledger_reports;create=true",
-        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-    )
+    return conn
 
 
 def daily_lot_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +54,14 @@ def reorder_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     return inv.reorder_alert(t.stock, t.ledger, t.parties, t.goods, t.unit_rates, as_of)
 
 
-def reorder_alert(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def reorder_alert(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                  connection: jdbc.Connection | None = None) -> DataFrame:
     """Compute the reorder report, overwrite it in the reporting database and read it back."""
-    conn = report_connection(spark)
-    rows = inv.cast_to_schema(reorder_report(spark, data_dir, as_of), inv.REORDER_SINK_SCHEMA)
+    conn = connection or report_connection(spark)
+    rows = inv.cast_to_schema(reorder_report(spark, data_dir, as_of), inv.REORDER_STORED_SCHEMA)
     jdbc.jdbc_write(rows, conn, "REORDER_ALERT", "overwrite")
     back = jdbc.jdbc_table_scan(spark, conn, "REORDER_ALERT")
-    stored = inv.cast_to_schema(back.toDF(*[c.lower() for c in back.columns]), inv.REORDER_SINK_SCHEMA)
-    # The report table keeps product ids as INT; the report gives them as BIGINT like every other product id.
-    return stored.withColumn("goodsid", F.col("goodsid").cast("bigint"))
+    return inv.cast_to_schema(back.toDF(*[c.lower() for c in back.columns]), inv.REORDER_STORED_SCHEMA)
 
 
 def cast_to_schema(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -90,9 +83,10 @@ def stock_on_hand(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     return inv.stock_on_hand(t.stock, t.ledger, t.parties, t.goods, as_of)
 
 
-def jdbc_write(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def jdbc_write(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+               connection: jdbc.Connection | None = None) -> DataFrame:
     """Overwrite the stock-on-hand table in the reporting database and read it back."""
-    conn = report_connection(spark)
+    conn = connection or report_connection(spark)
     rows = stock_on_hand(spark, data_dir, as_of)
     jdbc.jdbc_write(rows, conn, "STOCK_ON_HAND", "overwrite")
     back = jdbc.jdbc_table_scan(spark, conn, "STOCK_ON_HAND")

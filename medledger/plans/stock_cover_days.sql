@@ -1,10 +1,13 @@
 -- Latest stock per product over average daily net sales from 2019-07-01 to before 2019-10-20 (111 days).
 WITH on_hand AS (
-    SELECT goodsid, sum(qty) AS stock_qty FROM stock WHERE day = (SELECT max(day) FROM stock) GROUP BY 1
+    SELECT goodsid, sum(qty) AS stock_qty
+    FROM (SELECT DISTINCT goodsid, warehouseid, lots, batch, qty FROM stock
+          WHERE day = (SELECT max(day) FROM stock WHERE day <= DATE '2019-10-20'))
+    GROUP BY 1
 ),
 sold AS (
     SELECT goodsid, sum(CASE WHEN saletype = '销售出库' THEN qty ELSE -qty END) AS net
-    FROM ledger
+    FROM (SELECT DISTINCT saledtlid, goodsid, saletype, qty, day FROM ledger)
     WHERE day >= DATE '2019-07-01' AND day < DATE '2019-10-20' AND saletype IN ('销售出库', '销退验入')
     GROUP BY 1
 ),

@@ -65,7 +65,8 @@ def load_month(spark: SparkSession, rows: DataFrame, month: str, table: str, pat
     dt = month.replace("-", "")
     with_dt = rows.withColumn("dt", F.lit(dt))
     created = files.register_table(spark, table, with_dt.schema, path, "orc", ["dt"])
-    files.overwrite_partitions(with_dt, path, ["dt"])
+    # The month's own folder is replaced as a whole, so a month that is now empty becomes empty.
+    rows.hint("rebalance").write.mode("overwrite").orc(f"{path}/dt={dt}")
     if created:
         spark.catalog.recoverPartitions(table)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{dt}')")

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Table property that marks the tables created here.
+OWN = "medledger.registered"
+
+
 def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -23,12 +27,15 @@ def register_table(
     """Create an external catalog table over ``path``, or re-point one registered at another location.
 
     Returns whether the table was (re)created, in which case the caller
-    registers the partitions already under ``path``.  Dropping an external
-    table leaves its files.
+    registers the partitions already under ``path``.  Only an external table
+    that this function created is ever re-pointed, which leaves its files; any
+    other table of that name is an error.
     """
     if spark.catalog.tableExists(name):
-        if _location(spark, name).rstrip("/") in (path.rstrip("/"), "file:" + path.rstrip("/")):
+        if _detail(spark, name, "Location").rstrip("/") in (path.rstrip("/"), "file:" + path.rstrip("/")):
             return False
+        if _detail(spark, name, "Type") != "EXTERNAL" or f"{OWN}=true" not in _detail(spark, name, "Table Properties"):
+            raise ValueError(f"table {name} exists at another location and was not created here")
         spark.sql(f"DROP TABLE {name}")
     parts = partition_cols or []
     data_cols = [f for f in schema.fields if f.name not in parts]
@@ -40,14 +47,14 @@ def register_table(
         sql += f" OPTIONS ({opts})"
     if parts:
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
-    sql += f" LOCATION '{path}'"
+    sql += f" LOCATION '{path}' TBLPROPERTIES ('{OWN}'='true')"
     spark.sql(sql)
     return True
 
 
-def _location(spark: SparkSession, name: str) -> str:
+def _detail(spark: SparkSession, name: str, field: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return next((r.data_type for r in rows if r.col_name == "Location"), "")
+    return next((r.data_type for r in reversed(rows) if r.col_name == field), "")
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "orc", files: int | None = None) -> None:

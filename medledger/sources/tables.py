@@ -44,6 +44,13 @@ SCHEMAS: dict[str, str] = {
         "topic STRING, `partition` INT, `offset` BIGINT, ts TIMESTAMP_NTZ, key STRING, value STRING"
     ),
     "wholesale_cells": "rowkey STRING, cells MAP<STRING,STRING>",
+    "catalog_goods": (
+        "id BIGINT, approvedno STRING, goodsname STRING, goodsspetype STRING, vendorid BIGINT, classid BIGINT, "
+        "formulaid BIGINT, goodsbusname STRING, goodsunit STRING, prodarea STRING, barcode STRING, "
+        "nt_priceflag STRING, ephedrineflag STRING, englishname STRING, brand STRING, otcflag STRING, drug_purpose STRING"
+    ),
+    "catalog_codes": "id BIGINT, kind STRING, name STRING",
+    "goods_map": "bus_goodsid STRING, ownproduct_id BIGINT, quantity DECIMAL(18,4)",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }
 

@@ -28,5 +28,8 @@ def spark():
     session.conf.set("spark.medledger.root", tempfile.mkdtemp(prefix="medledger-out-"))
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="medledger-test-"))
+    # The reporting database of this test session is inside its process.
+    session.conf.set("spark.medledger.jdbc.url", "jdbc:derby:memory:reports;create=true")
+    session.conf.set("spark.medledger.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
     yield session
     session.stop()

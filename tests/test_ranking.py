@@ -47,7 +47,7 @@ def test_abc_classes_worked_example(spark):
         (1, SALE, Decimal("80.00"), day),
         (2, SALE, Decimal("10.00"), day),
         (3, SALE, Decimal("3.00"), day),
-        (3, SALE, Decimal("3.00"), day),                     # a repeated row counts again
+        (3, SALE, Decimal("3.00"), day),
         (4, SALE, Decimal("2.00"), day),
         (5, SALE, Decimal("2.00"), day),                     # ties with 4; the smaller id ranks first
         (6, SALE, Decimal("5.00"), day),
@@ -57,7 +57,10 @@ def test_abc_classes_worked_example(spark):
         (9, SALE, Decimal("500.00"), dt.date(2019, 10, 20)),  # on the as-of day, outside
         (10, PURCHASE, Decimal("500.00"), day),              # not a sale
     ]
-    ledger = spark.createDataFrame(ledger_rows, "goodsid bigint, saletype string, amount decimal(18,2), day date")
+    ledger_rows = [(i, *row) for i, row in enumerate(ledger_rows)]
+    ledger_rows.append(ledger_rows[2])  # a movement delivered twice counts once
+    ledger = spark.createDataFrame(
+        ledger_rows, "saledtlid bigint, goodsid bigint, saletype string, amount decimal(18,2), day date")
     goods = spark.createDataFrame([(i, f"g{i}") for i in range(1, 11)], "goodsid bigint, goodsname string")
     out = inv.abc_classes(ledger, goods, "2019-10-20", num_partitions=3)
     got = {r.goodsid: (r.net_amount, r.sales_rank, r.cum_share, r.abc_class) for r in out.collect()}
@@ -74,8 +77,8 @@ def test_abc_classes_worked_example(spark):
 
 
 def test_abc_classes_without_positive_sales(spark):
-    rows = [(1, SALE_RETURN, Decimal("4.00"), dt.date(2019, 8, 1))]
-    ledger = spark.createDataFrame(rows, "goodsid bigint, saletype string, amount decimal(18,2), day date")
+    rows = [(1, 1, SALE_RETURN, Decimal("4.00"), dt.date(2019, 8, 1))]
+    ledger = spark.createDataFrame(rows, "saledtlid bigint, goodsid bigint, saletype string, amount decimal(18,2), day date")
     goods = spark.createDataFrame([(1, "g1")], "goodsid bigint, goodsname string")
     (r,) = inv.abc_classes(ledger, goods, "2019-10-20").collect()
     assert (r.net_amount, r.sales_rank, r.cum_share, r.abc_class) == (Decimal("-4.00"), None, None, "C")
