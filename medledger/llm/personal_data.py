@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,9 +144,11 @@ def fit_field(texts: list[str], rounds: int = 300, rate: float = 0.5) -> tuple[n
         for (i, j), skip in zip(graph.edges, graph.skips, strict=True):
             side[i, int(skip), graph.label[j]] += 1
             side[j, int(skip), graph.label[i]] += 1
-        shapes.append(graph.shape)
-        sides.append(side.reshape(-1, 2 * _LABELS))
-        wanted.append(graph.label)
+        # What the patterns missed beside a like token that they found may be personal data: no example of either.
+        sure = (graph.label > 0) | (side[:, 1, 1:].sum(axis=1) == 0)
+        shapes.append(graph.shape[sure])
+        sides.append(side.reshape(-1, 2 * _LABELS)[sure])
+        wanted.append(graph.label[sure])
     x = np.concatenate([np.empty((0, _FEATURES + 2 * _LABELS)), *map(np.hstack, zip(shapes, sides, strict=True))])
     y = np.eye(_LABELS)[np.concatenate([np.empty(0, np.int64), *wanted])]
     weights = np.zeros((_FEATURES + 2 * _LABELS, _LABELS))
