@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medledger.llm.samples import smallest_hashes
 from medledger.llm.words import WordHashes, words
 from medledger.session import shared_root
 
@@ -198,7 +199,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                              "known long, n_tokens long").withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     training = coded.where("NOT held_out").select("symbols")
-    sample = training.where(F.length("symbols") <= 20_000).orderBy(F.xxhash64("symbols")).limit(start_rows).toPandas()
+    sample = training.where(F.length("symbols") <= 20_000)
+    sample = smallest_hashes(sample, F.col("symbols"), start_rows).toPandas()
     model = first_model(_texts(sample), len(known) + 1)
     for _ in range(rounds):
         found = training.mapInPandas(_expect(spark.sparkContext.broadcast(model)), "symbol int, " + ", ".join(

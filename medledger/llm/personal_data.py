@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medledger.llm.samples import smallest_hashes
+
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -243,8 +245,8 @@ def learn_field(docs: DataFrame, text_column: str = "text", sample_rows: int = 2
     """Fit the field on at most ``sample_rows`` texts with a digit or at sign, of at most ``sample_chars`` characters."""
     text = F.col(text_column)
     sample = docs.select(text.alias("text")).where(
-        (F.length("text") <= sample_chars) & F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text")
-    return fit_field([row["text"] for row in sample.limit(sample_rows).collect()])
+        (F.length("text") <= sample_chars) & F.col("text").rlike("[0-9@]"))
+    return fit_field([row["text"] for row in smallest_hashes(sample, F.col("text"), sample_rows).collect()])
 
 
 def scan_personal_data(docs: DataFrame, field: tuple[np.ndarray, np.ndarray], keep: list[str] | None = None,

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medledger.llm.samples import smallest_hashes
+
 BITS = 18
 _ODD = np.uint32(2654435761)
 
@@ -99,8 +101,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
     """
     named = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(
         F.min(label).alias("label"), F.max(label).alias("most")).where("label = most")
-    taken = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars)).join(
-        named.select("doc_id", "label"), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(sample_rows).collect()
+    able = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars)).join(
+        named.select("doc_id", "label"), "doc_id")
+    taken = smallest_hashes(able, F.col("doc_id"), sample_rows).collect()
     return train([row["text"] for row in taken], [int(row["label"]) for row in taken])
 
 
