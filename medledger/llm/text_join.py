@@ -66,8 +66,11 @@ def _prefix(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketch(found: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of 2 * 2**level cells; one shingle changes one bit."""
-    cells = 2 << max(_level(len(found)), 5)
+    """Parity of the number of shingles in each of 8 * 2**level cells, at least 256; one shingle changes one bit.
+
+    Two that fall in one cell hide each other, so fewer cells would leave more pairs to verify.
+    """
+    cells = 8 << max(_level(len(found)), 5)
     counts = np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
