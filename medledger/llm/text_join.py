@@ -304,7 +304,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     left = _compare_in_tiles(again, classes, percent, forest=False).join(checked, ["a", "b"], "left_anti").checkpoint()
     if not left.isEmpty():
         more = _verified(left, texts, classes, size, percent).where("linked").select("a", "b")
-        parts = connected_components(links.union(more))
+        # Each component found before is a star by now, which takes fewer steps than its links.
+        parts = connected_components(parts.toDF("a", "b").union(more))
 
     named = classes.select("node", "key", "id").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node")).checkpoint()
