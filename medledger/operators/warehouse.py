@@ -4,7 +4,8 @@ The fact has one row per movement of the four movement types, carrying its
 product's closing stock for the movement's month and the month before, the
 sales channel of its party and the supplier of its lot.
 
-Plan shape: the ledger is scanned once.  Stock levels are pre-aggregated to
+Plan shape: the ledger is read for its movements and once more for the
+receipts of lots.  Stock levels are pre-aggregated to
 one row per product and month (current and previous closing in the same row),
 so the fact needs one join for both levels instead of two.  Lot suppliers are
 pre-aggregated to one row per lot key and supplier with a receipt count, and
@@ -244,21 +245,20 @@ def first_lot_supplier(ledger: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def attach_lot_supplier(df: DataFrame, ledger: DataFrame, parties: DataFrame, one_per_lot: bool = False) -> DataFrame:
+def attach_lot_supplier(df: DataFrame, ledger: DataFrame, parties: DataFrame, one_per_lot: bool = False,
+                        per_receipt: bool = True) -> DataFrame:
     """Name the supplier of each row's lot from purchase receipts with the same lot key.
 
-    By default a row repeats once per receipt of its lot; with ``one_per_lot``
-    the earliest receipt names the supplier.  Rows without a receipt appear
-    once with 其他.
+    By default a row repeats once per receipt of its lot, without
+    ``per_receipt`` once per supplier name; with ``one_per_lot`` the earliest
+    receipt names the supplier.  Rows without a receipt appear once with 其他.
     """
     lots = first_lot_supplier(ledger, parties) if one_per_lot else lot_suppliers(ledger, parties)
     joined = df.join(lots, ["goodsid", "lots", "batch"], "left")
-    repeat = F.coalesce(F.col("receipts"), F.lit(1)).cast("int")
-    return (
-        joined.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), repeat)))
-        .withColumn("suppliername", F.coalesce(F.col("suppliername"), F.lit(NO_SUPPLIER)))
-        .drop("_rep", "receipts")
-    )
+    if per_receipt:
+        repeat = F.coalesce(F.col("receipts"), F.lit(1)).cast("int")
+        joined = joined.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), repeat))).drop("_rep")
+    return joined.withColumn("suppliername", F.coalesce(F.col("suppliername"), F.lit(NO_SUPPLIER))).drop("receipts")
 
 
 def party_channels(parties: DataFrame) -> DataFrame:
@@ -268,13 +268,16 @@ def party_channels(parties: DataFrame) -> DataFrame:
     )
 
 
-def sale_fact(ledger: DataFrame, stock: DataFrame, parties: DataFrame, one_per_lot: bool = False) -> DataFrame:
-    """The signed sales and purchase fact.
+def signed_movements(ledger: DataFrame, parties: DataFrame, month: str | None = None) -> DataFrame:
+    """Movements of the four types (of one month, yyyy-MM, if given) with the channel of their party.
 
     Quantity, money and balance are truncated toward zero and negated for
     returns.  The channel comes from the customer for sales types and from the
     supplier for purchase types.
     """
+    if month is not None:
+        start = F.to_date(F.lit(month), "yyyy-MM")
+        ledger = ledger.where((F.col("day") >= start) & (F.col("day") < F.add_months(start, 1)))
     neg = is_return(F.col("saletype"))
     base = ledger.where(F.col("saletype").isin(*MOVEMENT_TYPES)).select(
         "saledtlid", "saleid", "saletype", "customerid", "goodsid", "warehouseid",
@@ -290,16 +293,45 @@ def sale_fact(ledger: DataFrame, stock: DataFrame, parties: DataFrame, one_per_l
         F.when(F.col("saletype").isin(*SALES_TYPES), F.lit("customer"))
         .otherwise(F.lit("supplier")).alias("_side"),
     )
-    levels = stock_levels(month_end_stock(stock))
-    fact = attach_levels(base, levels, "cfr_date")
     channels = party_channels(parties).select(
         F.col("id").alias("_pid"), F.col("side").alias("_pside"), "channel_name"
     )
-    fact = fact.join(
-        channels, (fact["customerid"] == F.col("_pid")) & (fact["_side"] == F.col("_pside")), "left"
+    return base.join(
+        channels, (base["customerid"] == F.col("_pid")) & (base["_side"] == F.col("_pside")), "left"
+    ).drop("_side", "_pid", "_pside")
+
+
+def sale_fact(ledger: DataFrame, stock: DataFrame, parties: DataFrame, one_per_lot: bool = False,
+              per_receipt: bool = True, month: str | None = None) -> DataFrame:
+    """The signed sales and purchase fact, of one month (yyyy-MM) if given.
+
+    Lots keep the receipts of all months.  ``one_per_lot`` and ``per_receipt``
+    say how often a movement repeats for the receipts of its lot.
+    """
+    levels = stock_levels(month_end_stock(stock))
+    fact = attach_levels(signed_movements(ledger, parties, month), levels, "cfr_date")
+    return attach_lot_supplier(fact, ledger, parties, one_per_lot, per_receipt).select(*FACT_COLUMNS)
+
+
+def channel_month_sales(ledger: DataFrame, parties: DataFrame) -> DataFrame:
+    """Net sales quantity and money per channel and month, as the fact sums them.
+
+    The fact repeats a movement for each receipt of its lot; here receipts are
+    counted per lot and weight the movement, so no row is repeated.  The
+    distinct movement count is exact: it counts (month, channel, saledtlid)
+    groups, which aggregate map-side first.
+    """
+    lots = ["goodsid", "lots", "batch"]
+    receipts = lot_suppliers(ledger, parties).groupBy(*lots).agg(F.sum("receipts").alias("_n"))
+    sales = signed_movements(ledger.where(F.col("saletype").isin(*SALES_TYPES)), parties).join(receipts, lots, "left")
+    n = F.coalesce(F.col("_n"), F.lit(1))
+    per_movement = sales.groupBy("cfr_month", "channel_name", "saledtlid").agg(
+        F.sum(F.col("goodsqty") * n).alias("q"), F.sum(F.col("money") * n).alias("m")
+    )
+    return per_movement.groupBy("cfr_month", "channel_name").agg(
+        F.sum("q").cast("bigint").alias("qty"), F.sum("m").cast("bigint").alias("money"),
+        F.count(F.col("saledtlid")).alias("movements"),
     )
-    fact = attach_lot_supplier(fact, ledger, parties, one_per_lot)
-    return fact.select(*FACT_COLUMNS)
 
 
 def unsigned_fact(rows: DataFrame, stock: DataFrame) -> DataFrame:

@@ -27,18 +27,24 @@ def _fact(spark: SparkSession, data_dir: str, one_per_lot: bool = False) -> Data
     return wh.sale_fact(t.ledger, t.stock, t.parties, one_per_lot)
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact, load it by month, write the party and goods dimensions; return the fact table."""
+def warehouse_build(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
+    """Build the fact, load it by month, write the party and goods dimensions; return the loaded months.
+
+    With ``months`` (yyyy-MM) only the movements of those months are read and
+    only their partitions are replaced, also by nothing where a month is empty.
+    """
     t = Tables(spark, data_dir)
     session.catalog_database(spark, DB)
-    fact = wh.sale_fact(t.ledger, t.stock, t.parties)
-    loaded = files.load_partitioned(
-        spark, fact, f"{DB}.sale_fact", session.table_path(spark, "sale_fact"), ["cfr_month"]
-    )
-    files.overwrite_table(wh.party_dimension(t.parties), session.table_path(spark, "party_dim"), files=1)
-    files.overwrite_table(
-        wh.goods_dimension(t.goods, t.unit_rates), session.table_path(spark, "goods_dim"), files=1
-    )
+    table, path = f"{DB}.sale_fact", session.table_path(spark, "sale_fact")
+    files.overwrite_table(wh.party_dimension(t.parties), session.table_path(spark, "party_dim"))
+    files.overwrite_table(wh.goods_dimension(t.goods, t.unit_rates), session.table_path(spark, "goods_dim"))
+    if months is not None:
+        for month in months:
+            rows = wh.sale_fact(t.ledger, t.stock, t.parties, month=month).drop("cfr_month")
+            load_month(spark, rows, month, table, path, "cfr_month")
+        wanted = F.col("cfr_month").isin([month.replace("-", "") for month in months])
+        return spark.table(table).where(wanted).select(*wh.FACT_COLUMNS)
+    loaded = files.load_partitioned(spark, wh.sale_fact(t.ledger, t.stock, t.parties), table, path, ["cfr_month"])
     # The table keeps months other loads wrote; this load's rows are those of its own months.
     months = t.ledger.where(F.col("saletype").isin(*wh.MOVEMENT_TYPES)).select(
         dates.ym_compact(F.col("day")).alias("cfr_month")
@@ -60,16 +66,16 @@ def monthly_sale_fact(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     return table.where(F.col("dt") == month.replace("-", "")).drop("dt")
 
 
-def load_month(spark: SparkSession, rows: DataFrame, month: str, table: str, path: str) -> DataFrame:
-    """Replace partition dt=yyyyMM of ``month`` with ``rows`` and register it if missing."""
+def load_month(spark: SparkSession, rows: DataFrame, month: str, table: str, path: str, column: str = "dt") -> DataFrame:
+    """Replace partition ``column``=yyyyMM of ``month`` with ``rows`` and register it if missing."""
     dt = month.replace("-", "")
-    with_dt = rows.withColumn("dt", F.lit(dt))
-    created = files.register_table(spark, table, with_dt.schema, path, "orc", ["dt"])
+    with_dt = rows.withColumn(column, F.lit(dt))
+    created = files.register_table(spark, table, with_dt.schema, path, "orc", [column])
     # The month's own folder is replaced as a whole, so a month that is now empty becomes empty.
-    rows.hint("rebalance").write.mode("overwrite").orc(f"{path}/dt={dt}")
+    rows.hint("rebalance").write.mode("overwrite").orc(f"{path}/{column}={dt}")
     if created:
         spark.catalog.recoverPartitions(table)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{dt}')")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({column}='{dt}')")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -227,20 +233,9 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def channel_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net sales quantity and money per channel and month from the signed fact.
-
-    The distinct movement count is exact: it is computed as a count over
-    (month, channel, saledtlid) groups, which aggregates map-side first.
-    """
-    fact = _fact(spark, data_dir).where(F.col("saletype").isin(*wh.SALES_TYPES))
-    per_movement = fact.groupBy("cfr_month", "channel_name", "saledtlid").agg(
-        F.sum("goodsqty").alias("q"), F.sum("money").alias("m"), F.count("money").alias("mn")
-    )
-    return per_movement.groupBy("cfr_month", "channel_name").agg(
-        F.sum("q").cast("bigint").alias("qty"),
-        F.when(F.sum("mn") > 0, F.sum("m")).cast("bigint").alias("money"),
-        F.count(F.col("saledtlid")).alias("movements"),
-    )
+    """Net sales quantity and money per channel and month."""
+    t = Tables(spark, data_dir)
+    return wh.channel_month_sales(t.ledger, t.parties)
 
 
 def approx_buyers_per_goods_month(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:

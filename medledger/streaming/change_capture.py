@@ -28,11 +28,12 @@ from medledger.sources.tables import SCHEMAS
 RECORD_SCHEMA = SCHEMAS["change_log"]
 
 
-def file_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Change records from Parquet files arriving under ``path`` (offline stand-in for a message bus).
 
     ``path`` is a folder of Parquet files, or a single local file, which is
-    streamed as its folder filtered to that file name.
+    streamed as its folder filtered to that file name.  A batch takes at most
+    ``max_files_per_trigger`` files, so a backlog is worked off in parts.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
@@ -63,7 +64,7 @@ def kafka_change_stream(spark: SparkSession, servers: str, topics: str, **option
 
 
 def _paths(state_dir: str) -> dict[str, str]:
-    return {name: os.path.join(state_dir, name) for name in ("cells", "rejects", "snapshot")}
+    return {name: os.path.join(state_dir, name) for name in ("cells", "rejects", "snapshots", "published")}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -132,12 +133,17 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def _published(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row: the batch id of the newest published snapshot, or null."""
+    return _read(spark, _paths(state_dir)["published"], "batch_id BIGINT").select(F.max("batch_id"))
+
+
 def _reduced(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The snapshot plus every batch written after it."""
+    """The newest published snapshot plus every batch written after it."""
     p = _paths(state_dir)
     batches = _read(spark, p["cells"], _REDUCED_SCHEMA)
-    snap = _read(spark, p["snapshot"], _REDUCED_SCHEMA)
-    upto = snap.select(F.max("batch_id")).scalar()
+    upto = _published(spark, state_dir).scalar()
+    snap = _read(spark, p["snapshots"], _REDUCED_SCHEMA).where(F.col("batch_id") == upto)
     newer = batches.where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
     return snap.unionByName(newer).drop("batch_id")
 
@@ -158,15 +164,14 @@ def compact(spark: SparkSession, state_dir: str) -> None:
     """Fold all batches into a snapshot tagged with the newest batch id; readers then skip older batches.
 
     The snapshot keeps delete markers, so a replay of an old batch still cannot
-    bring back cells its row lost later.  It is written to a new folder named
-    by that batch id and then copied over the snapshot, so a failed
-    compaction leaves the previous snapshot readable.
+    bring back cells its row lost later.  It is written to a folder of its own
+    and published last, so readers keep to the previous snapshot until then and
+    after a compaction that failed.  A published snapshot is never rewritten.
     """
     p = _paths(state_dir)
     last = _read(spark, p["cells"], _REDUCED_SCHEMA).select(F.max("batch_id")).first()[0]
-    if last is None:
+    if last is None or _published(spark, state_dir).first()[0] == last:
         return
     folded = ch.latest_per_cell(_reduced(spark, state_dir).drop("is_delete"))
-    staged = f"{p['snapshot']}_staged_{last}"
-    folded.withColumn("batch_id", F.lit(last).cast("bigint")).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(p["snapshot"])
+    _write_batch(folded, p["snapshots"], last)
+    spark.createDataFrame([(last,)], "batch_id BIGINT").write.mode("append").parquet(p["published"])

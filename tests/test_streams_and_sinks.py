@@ -45,7 +45,7 @@ def test_change_capture_any_batch_split_restart_and_replay(spark):
                                 base + "/state", base + "/ckpt", available_now=True, compact_every=2)
     q.awaitTermination()
     assert len(q.recentProgress) >= 5
-    assert os.path.isdir(base + "/state/snapshot")
+    assert os.path.isdir(base + "/state/snapshots")
     assert _cells(cc.read_state(spark, base + "/state")) == expected
     # Restart: nothing new is read and the state stays.
     q = cc.start_change_capture(cc.file_change_stream(spark, src + "/log", max_files_per_trigger=1),
@@ -65,6 +65,21 @@ def test_change_capture_any_batch_split_restart_and_replay(spark):
     assert Counter(tuple(r) for r in rejects.collect()) == Counter(tuple(r) for r in ch.change_rejects(records).collect())
 
 
+def test_snapshot_that_was_not_published_is_not_read(spark):
+    records = read_table(spark, ODD, "change_log")
+    expected = _cells(ch.apply_changes(ch.decode_changes(records)))
+    state = _scratch() + "/state"
+    cc.batch_writer(state)(records, 0)
+    # What a compaction leaves that was lost while it wrote: a part of the cells and no publication.
+    part = spark.read.schema(cc._REDUCED_SCHEMA).parquet(state + "/cells").drop("batch_id").limit(3)
+    cc._write_batch(part, state + "/snapshots", 0)
+    assert _cells(cc.read_state(spark, state)) == expected
+    cc.compact(spark, state)
+    cc.compact(spark, state)
+    assert _cells(cc.read_state(spark, state)) == expected
+    assert spark.read.parquet(state + "/published").count() == 1
+
+
 def test_change_capture_job_matches_batch(spark):
     got = _cells(changes.change_capture(spark, ODD))
     assert got == _cells(changes.apply_changes(spark, ODD))

@@ -1,6 +1,7 @@
 """Loads and reports keep every row they should: large values, unknown systems, emptied months, odd text."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -14,6 +15,8 @@ from medledger.plans import warehouse as loads
 from medledger.sources import files
 from medledger.sources.tables import SCHEMAS
 
+from .conftest import data_dir
+
 
 def test_month_end_stock_beyond_32_bits(spark):
     day = dt.date(2019, 8, 31)
@@ -105,3 +108,14 @@ def test_stock_cover_uses_the_stock_of_its_day(spark):
     ledger = spark.createDataFrame([], SCHEMAS["ledger"])
     goods = spark.createDataFrame([(1, "g")], "goodsid bigint, goodsname string")
     assert [r.stock_qty for r in inventory.stock_cover_days(stock, ledger, goods, "2019-06-01").collect()] == [10]
+
+
+def test_build_of_chosen_months_leaves_the_others(spark):
+    folder = data_dir("odd")
+    everything = [tuple(r) for r in loads.warehouse_build(spark, folder).collect()]
+    at = warehouse.FACT_COLUMNS.index("cfr_month")
+    months = sorted({r[at] for r in everything if r[at]})
+    first, empty = months[0], "1999-01"
+    got = loads.warehouse_build(spark, folder, [f"{first[:4]}-{first[4:]}", empty]).collect()
+    assert Counter(map(tuple, got)) == Counter(r for r in everything if r[at] == first)
+    assert spark.table("medledger.sale_fact").count() == len(everything)

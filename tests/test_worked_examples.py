@@ -214,9 +214,11 @@ def test_conform_sales_rules(spark):
         "master_id BIGINT, customerid STRING, linked_at TIMESTAMP_NTZ",
     )
     goods_map = spark.createDataFrame([("2000a", 55, 2.0)], "bus_goodsid STRING, ownproduct_id BIGINT, quantity DOUBLE")
-    got = {r.id: (r.goodsid, r.customerid, r.productnumber, r.is_gift)
-           for r in catalog.conform_sales(lines, catalog.current_links(links), goods_map).collect()}
-    assert got == {"1": ("55", 8, 20.0, 0), "2": ("55", 0, 8.0, 1), "4": ("55", 8, 0.0, 0)}
+    september = {"1": ("55", 8, 20.0, 0), "2": ("55", 0, 8.0, 1), "4": ("55", 8, 0.0, 0)}
+    for month, expected in (("201909", september), (None, september | {"5": ("55", 8, 2.0, 0)})):
+        got = {r.id: (r.goodsid, r.customerid, r.productnumber, r.is_gift)
+               for r in catalog.conform_sales(lines, catalog.current_links(links), goods_map, month).collect()}
+        assert got == expected
     assert set(r.id for r in catalog.conform_sales(lines, catalog.current_links(links), goods_map, "201908").collect()) == {"5"}
 
 
