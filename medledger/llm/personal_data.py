@@ -4,7 +4,9 @@ Patterns find e-mail and network addresses, payment card and phone numbers.
 Around them, tokens that hold a digit or an at sign form a chain: each has
 potentials from its shape, neighbouring tokens share potentials, and distant
 tokens that are equal or similar (the same digits or letters in another
-writing) are joined by skip edges that share potentials too.  Loopy message
+writing) are joined by skip edges that share potentials too.  A number written
+with blanks is one token of the chain, and so is its other writing elsewhere,
+which may lack the country or area code.  Loopy message
 passing over chain and skip edges spreads what the patterns are sure of, so
 another writing of a number or address found elsewhere in the document is
 labelled alike.  What the patterns find always stays.
@@ -35,6 +37,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"\S+")
 _EDGES = ".,;:!?\"'()[]{}<>|"
+_NUMBER = re.compile(r"[(+]*[0-9][0-9().+-]*")
+#: Last digits in which two writings of a number agree: a phone number without its country and area code.
+_TAIL = 7
 
 Span = tuple[int, int, int]  # start, end, index of the kind
 
@@ -100,19 +105,77 @@ def _alike(token: str) -> str | None:
     return digits if len(digits) >= 8 and sum(c.isalpha() for c in token) == 0 else None
 
 
+def _significant(text: str) -> str:
+    """Digits of a number without the zero that is only dialled within a country."""
+    return _digits(text.replace("(0)", ""))
+
+
+def _writings(text: str, tokens: list[re.Match], spans: list[Span]) -> dict[int, tuple[int, str]]:
+    """Numbers that several tokens may write: first token -> (token after the last, digits of the number found by a pattern).
+
+    They are the card and phone numbers among ``spans``, and stretches of number tokens that end in the same digits
+    as one of them and hold no others.
+    """
+    found, known, k = {}, {}, 0
+    for start, end, kind in spans:
+        if KINDS[kind] in ("card", "phone"):
+            while k < len(tokens) and tokens[k].end() <= start:
+                k += 1
+            first = k
+            while k < len(tokens) and tokens[k].start() < end:
+                k += 1
+            number = _significant(text[start:end])
+            if first < k:
+                found[first] = (k, number)
+            known.setdefault(number[-_TAIL:], {})[number] = None
+    if not known:
+        return found
+    covered = {k for first, (after, _) in found.items() for k in range(first, after)}
+    run: list[tuple[int, str]] = []  # number tokens that follow each other, and their digits
+    for k, match in enumerate(tokens):
+        token = match[0].rstrip(".,;:!?\"']}>|")
+        if k in covered or not _NUMBER.fullmatch(token.lstrip("\"'[{<|")):
+            run = []
+            continue
+        run = [*run[-19:], (k, _significant(token))]
+        digits, best = "", None
+        for first, own in reversed(run):
+            digits = own + digits
+            if len(digits) > 24:
+                break
+            if len(digits.lstrip("0")) >= _TAIL:
+                same = [n for n in known.get(digits[-_TAIL:], ()) if n.endswith(digits.lstrip("0"))]
+                if not same:
+                    break
+                best = (first, same[0])
+        if best:
+            found[best[0]] = (k + 1, best[1])
+            run = []
+        elif token != match[0]:  # a stop or comma ends a number
+            run = []
+    return found
+
+
 class _Graph:
     """Tokens with a digit or an at sign of one text, their shapes, and the edges between them."""
 
     def __init__(self, text: str, spans: list[Span]):
-        self.places, starts, order = [], [], []
-        for number, match in enumerate(_TOKEN.finditer(text)):
-            if _HINT.search(match[0]):
-                core = match[0].strip(_EDGES)
-                start = match.start() + match[0].find(core)
-                if core:
-                    self.places.append((start, start + len(core)))
-                    starts.append(core)
-                    order.append(number)
+        self.places, starts, order, same = [], [], [], []
+        tokens = list(_TOKEN.finditer(text))
+        numbers, number = _writings(text, tokens, spans), 0
+        while number < len(tokens):
+            after, digits = numbers.get(number, (number + 1, None))
+            whole = text[tokens[number].start():tokens[after - 1].end()]
+            core = whole.strip(_EDGES) if _HINT.search(whole) else ""
+            if core:
+                start = tokens[number].start() + whole.find(core)
+                if ")" in core and "(" not in core and text[start - 1:start] == "(":  # the area code's
+                    start, core = start - 1, f"({core}"
+                self.places.append((start, start + len(core)))
+                starts.append(core)
+                order.append((number, after))
+                same.append(digits or _alike(core))
+            number = after
         n = len(self.places)
         self.shape = np.array([_shape(x) for x in starts]).reshape(n, _FEATURES)
         self.label, k = np.zeros(n, np.int64), 0
@@ -124,12 +187,11 @@ class _Graph:
             while k < n and self.places[k][0] < end:
                 self.label[k] = self.label[k] or kind + 1
                 k += 1
-        chain = [(i, i + 1) for i in range(n - 1) if order[i + 1] - order[i] == 1]
+        chain = [(i, i + 1) for i in range(n - 1) if order[i + 1][0] == order[i][1]]
         last, skip = {}, []
-        for i, token in enumerate(starts):  # each joins the one before it, so a repeated token makes a chain, not a clique
-            key = _alike(token)
+        for i, key in enumerate(same):  # each joins the one before it, so a repeated token makes a chain, not a clique
             if key:
-                if key in last and last[key] + 1 < i:
+                if key in last:
                     skip.append((last[key], i))
                 last[key] = i
         self.edges = np.array(chain + skip, np.int64).reshape(-1, 2)
@@ -161,8 +223,9 @@ def fit_field(texts: list[str], rounds: int = 300, rate: float = 0.5) -> tuple[n
         weights -= rate * (x.T @ (share - y) / len(x) + 1e-4 * weights)
     edges = weights[_FEATURES:].reshape(2, _LABELS, _LABELS)
     edges = (edges + edges.transpose(0, 2, 1)) / 2
-    # Equal or similar tokens are alike by what the skip edges are for, also where the sample held none of a kind.
-    edges[1] += 2 * np.eye(_LABELS)
+    # Unlike tokens agree in so many characters once in 10**_TAIL times.  The sample cannot tell: its labels come from
+    # patterns, so it holds no other writing with a label.
+    edges[1] += _TAIL * np.log(10) * np.eye(_LABELS)
     return weights[:_FEATURES], edges
 
 

@@ -198,6 +198,16 @@ def test_another_writing_of_a_number_is_found(spark):
     assert got[0].masked == "call [PHONE] or mail [EMAIL] now, later [PHONE] again"
 
 
+def test_other_writings_of_a_spaced_number_are_found(spark):
+    # Invented numbers; what follows the first one lacks its country code, or has other signs between the digits.
+    others = ["(017) 555-{}", "017 555 {}", "1 017 555 {}", "017-555-{}", "555-{}"]
+    texts = [f"call +1 (017) 555-{n} or later {others[n % 5].format(n)}, in 19 020 444 {n}" for n in range(7000, 7060)]
+    docs = documents(spark, texts)
+    got = personal_data.scan_personal_data(docs, personal_data.learn_field(docs)).collect()
+    assert {r.doc_id: r.masked for r in got} == {
+        k: f"call [PHONE] or later [PHONE], in 19 020 444 {n}" for k, n in enumerate(range(7000, 7060))}
+
+
 def test_sources_stay_within_a_block_of_their_share():
     blocks = {"a": 700, "b": 200, "c": 90, "d": 1}
     weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
