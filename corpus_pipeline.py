@@ -53,7 +53,7 @@ def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences; documents keep their stored order within each length."""
+    """Pieces of documents with their places in sequences, which follow the stored order of documents."""
     stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
     return packing.pack(docs, path, length=2048, order_by=stored)

@@ -7,6 +7,10 @@ patterns of few lengths that fill a sequence are enumerated, non-negative
 least squares fits how often each is used, counts are rounded down and the
 pieces left over are packed best-fit.  Pieces then take their places by their
 rank among those of their length, with joins and no search.
+
+Where documents have an order, as after mixing their sources, sequences keep
+it: each stretch of pieces is planned on its own, a sequence takes pieces that
+lie near each other, and sequences are numbered by where their pieces lie.
 """
 
 from __future__ import annotations
@@ -17,12 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medledger.operators.ids import assign_ids
 from medledger.session import shared_root
 
+#: Pieces that are packed together where their order counts; so many leave less than a thousandth of padding.
+STRETCH = 8192
+
 Run = tuple[tuple[int, ...], int]  # lengths in one sequence, longest first, and the number of such sequences
 
 
@@ -175,15 +182,53 @@ def _place(places):
     return rows
 
 
+def in_order(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, given their lengths in order; sequences are numbered by their mean piece."""
+    slots, first = [np.empty((0, 4))], 0
+    for number, (lengths, times) in enumerate(plan(np.bincount(sizes, minlength=length + 1), length)):
+        # Sequences of a pattern are spread evenly over the stretch, from a start that differs between patterns.
+        at = (np.arange(times) + (number + 1) * 0.6180339887 % 1) / times
+        offset = 0
+        for size in lengths:
+            slots.append(np.stack([np.full(times, size), at, first + np.arange(times), np.full(times, offset)], axis=1))
+            offset += size
+        first += times
+    table = np.concatenate(slots)
+    table = table[np.lexsort((table[:, 3], table[:, 2], table[:, 1], table[:, 0]))]
+    places = np.empty((len(sizes), 2), np.int64)
+    places[np.argsort(sizes, kind="stable")] = table[:, 2:]
+    sequence, offset = places.T
+    mean = np.bincount(sequence, np.arange(len(sizes)), first) / np.bincount(sequence, minlength=first)
+    number = np.empty(first, np.int64)
+    number[np.argsort(mean, kind="stable")] = np.arange(first)
+    return number[sequence], offset
+
+
+def _pack_in_order(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` with their places, packed stretch by stretch in the order of ``rank``."""
+    def rows(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch = stretch.sort_values("rank")
+        sequence, offset = in_order(stretch["length"].to_numpy(), length)
+        return stretch.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
+
+    pieces = pieces.withColumn("_stretch", F.floor(F.col("rank") / STRETCH))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "rank")
+    placed = pieces.groupBy("_stretch").applyInPandas(rows, f"{fields}, sequence_id long, offset long").checkpoint()
+    before = placed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("held")).select("_stretch", F.coalesce(F.sum("held").over(
+        Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(before), "_stretch").withColumn(
+        "sequence_id", F.col("sequence_id") + F.col("_before")).drop("_stretch", "_before")
+
+
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, keep: list[str] | None = None,
          text_column: str = "text", order_by: list[Column] | None = None) -> DataFrame:
     """Place every document in sequences of at most ``length`` tokens, in as few as the fit finds.
 
     Returns one row per piece: the columns ``keep`` (``doc_id``), ``piece, start, length, ids_crc32`` (of its
     little-endian 32-bit ids), ``sequence_id`` and ``offset``.  A document's ids end with id 0, so null and empty
-    texts are one piece of one token.  Repeated rows are packed each.  Pieces of one length take their places in
-    the order of ``order_by`` (columns of ``docs``; any order if absent).  ``tokenizer_path`` must be readable on
-    every executor and name a tokenizer that drops white space.
+    texts are one piece of one token.  Repeated rows are packed each.  Sequences follow the order of ``order_by``
+    (columns of ``docs``; any order if absent).  ``tokenizer_path`` must be readable on every executor and name a
+    tokenizer that drops white space.
     """
     spark = docs.sparkSession
     shared_root(spark)
@@ -193,7 +238,11 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, keep: list[st
     schema = f"{fields}, piece int, start long, length long, ids_crc32 long"
     # Kept first: numbering reads its input twice, to find ranges and to fill them.
     pieces = kept.mapInPandas(_cut(tokenizer_path, length), schema).checkpoint()
-    pieces = assign_ids(pieces, [F.col("length"), *[F.col(f"_order{k}") for k in range(len(order))]], name="rank")
+    columns = [*(keep or ["doc_id"]), "piece", "start", "length", "ids_crc32", "rank"]
+    if order:
+        pieces = assign_ids(pieces, [*[F.col(f"_order{k}") for k in range(len(order))], F.col("piece")], name="rank")
+        return _pack_in_order(pieces.select(columns), length)
+    pieces = assign_ids(pieces, [F.col("length")], name="rank")
 
     histogram = np.zeros(length + 1, np.int64)
     for size, count in pieces.groupBy("length").count().collect():  # at most one row per length
@@ -201,6 +250,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, keep: list[st
     shorter = np.concatenate([[0], np.cumsum(histogram)[:-1]])
     places = {size: (ranks + shorter[size], *rest) for size, (ranks, *rest) in _places(plan(histogram, length), length).items()}
     shared = spark.sparkContext.broadcast(places)
-    pieces = pieces.select(*(keep or ["doc_id"]), "piece", "start", "length", "ids_crc32", "rank")
+    pieces = pieces.select(columns)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "rank")
     return pieces.mapInPandas(_place(shared), f"{fields}, sequence_id long, offset long")

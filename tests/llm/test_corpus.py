@@ -168,6 +168,25 @@ def test_packed_pieces_hold_every_token(spark):
     assert max(end.values()) <= 64
 
 
+@pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="no tokenizer files")
+def test_sequences_keep_the_order_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH", 500)
+    texts = ["a " * (63 if k % 3 == 0 else 5 + k % 11) for k in range(1800)]  # one source of long texts, two of short ones
+    got = packing.pack(documents(spark, texts), TOKENIZER, length=64, order_by=[F.col("doc_id")]).collect()
+    last, end = max(r.sequence_id for r in got), Counter()
+    for row in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == end[row.sequence_id]
+        end[row.sequence_id] += row.length
+    assert set(end) == set(range(last + 1))
+    assert max(end.values()) <= 64
+    assert sum(end.values()) >= 0.97 * 64 * len(end)
+    total = sum(r.length for r in got if r.doc_id % 3 == 0) / sum(end.values())
+    for part in range(10):
+        own = [r for r in got if r.sequence_id * 10 // (last + 1) == part]
+        assert abs(sum(r.length for r in own if r.doc_id % 3 == 0) / sum(r.length for r in own) - total) < 0.05
+        assert all(abs(r.doc_id / 1800 - part / 10 - 0.05) < 0.2 for r in own)
+
+
 def test_patterns_match_plain_expressions():
     # Invented addresses and numbers, mixed at random with what surrounds them.
     parts = ["a.b@c-d.example", "@", "x@y", "1.2.3.4", "1.2.3.4.5", "999.1.1.1", "4111 1111 1111 1111", "4111111111111112",
