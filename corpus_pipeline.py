@@ -33,10 +33,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; documents without words stay, rows that repeat an id once."""
-    groups = text_join.similar_texts(docs, size=5, percent=80)
-    kept = groups.where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The row with the smallest id of each group; rows without words stay, those that repeat an id once.
+
+    Ids may repeat or be null, so a row is known by its place in the stored files.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    groups = text_join.similar_texts(rows, id_column="_row", size=5, percent=80)
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy(
+        F.when(by_id, F.col("doc_id")).alias("id"), F.when(~by_id, F.col("component_id")).alias("component")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

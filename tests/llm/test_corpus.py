@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from medledger.llm import chat, licenses, markov, mixing, neighbours, packing, personal_data, quality, queries, text_join, vector_dedup
 from medledger.llm.components import connected_components
 
@@ -76,6 +77,16 @@ def test_text_join_with_repeated_and_null_ids(spark):
         [(5, 6, 3), (None, 6, 3), (5, 3, 5), (3, 6, 3)])
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
+    text, other = "a b c d e f g h", "other words of a longer text"
+    rows = [(5, text), (5, text), (5, other), (3, text), (None, text), (None, other), (None, "one more"), (None, "one more"),
+            (7, None), (7, None), (8, ""), (None, None), (None, "")]
+    documents(spark, [t for _, t in rows], [i for i, _ in rows]).repartition(3).write.parquet(f"{tmp_path}/documents")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(f"{tmp_path}/documents"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(
+        [(3, text), (5, other), (None, "one more"), (7, None), (8, ""), (None, None), (None, "")])
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 12))
