@@ -1,20 +1,20 @@
 """Order of documents in which every source keeps to its target weight all along.
 
-Each source is cut into blocks of equally many documents.  Its target weight
-gives every block a release time and a deadline, as in proportionate-fair
-scheduling of periodic tasks, and the released block with the earliest deadline
-comes next.  So at any point, a source is less than one block from its share.
-When a source runs out, the others go on in proportion to their weights.
+In weighted time, document k of a source runs from k / weight to (k + 1) /
+weight, as in proportionate-fair scheduling of periodic tasks.  Documents come
+by the middle of their runs.  So at any point, each source is within about a
+document of its share, and when one runs out, the others go on in proportion to
+their weights.
 
-The number of blocks is a parameter: blocks grow with the corpus, the plan does not.
+Only the number of documents and the weight of each source are planned with;
+the times are columns.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,55 +23,28 @@ from pyspark.sql import functions as F
 SPLIT_ROWS = 20_000
 
 
-def block_order(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int]]:
-    """Source and number of each block in turn; ``blocks`` says how many a source has.
-
-    In weighted time, block k of a source runs from k / weight to (k + 1) / weight.  Real time passes faster by the
-    total weight of the sources that still have blocks.
-    """
-    share = {s: Fraction(weights[s]).limit_denominator(10**6) or Fraction(1, 10**6) for s, n in blocks.items() if n}
-    ends = sorted((blocks[s] / w, s) for s, w in share.items())
-    steps, rate, at, real = [], sum(share.values()), Fraction(0), Fraction(0)
-    for end, source in ends:  # from weighted time `at`, which is real time `real`, on: so much real time for each unit
-        steps.append((at, real, rate))
-        real += (end - at) * rate
-        at, rate = end, rate - share[source]
-
-    jobs = []
-    for source, weight in share.items():
-        step = 0
-        times = []
-        for k in range(blocks[source] + 1):
-            while step + 1 < len(steps) and steps[step + 1][0] <= k / weight:
-                step += 1
-            times.append(steps[step][1] + (k / weight - steps[step][0]) * steps[step][2])
-        jobs += [(floor(a), ceil(b), source, k) for k, (a, b) in enumerate(zip(times, times[1:], strict=False))]
-    jobs.sort()
-    order, ready, at = [], [], 0
-    while len(order) < len(jobs):
-        while at < len(jobs) and (jobs[at][0] <= len(order) or not ready):
-            heapq.heappush(ready, jobs[at][1:])
-            at += 1
-        order.append(heapq.heappop(ready)[1:])
-    return order
+def half_runs(sizes: dict[str, int], weights: dict[str, float]) -> dict[str, int]:
+    """Half the run of a document of each source, in units so small that the last document still ends below 2**62."""
+    share = {s: Fraction(weights[s]).limit_denominator(10**12) or Fraction(1, 10**12) for s in sizes}
+    longest = max((2 * sizes[s] / w for s, w in share.items()), default=Fraction(1))
+    unit = Fraction(2**62) / (longest * max(1, len(sizes)))
+    return {s: max(1, int(unit / w)) for s, w in share.items()}
 
 
 def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str = "doc_id",
-                weights: dict[str | None, float] | None = None, smoothing: float = 0.5, blocks: int = 4000) -> DataFrame:
+                weights: dict[str | None, float] | None = None, smoothing: float = 0.5) -> DataFrame:
     """``docs`` with ``mix_position``, a unique place in an order that keeps sources at their target weights.
 
     ``weights`` maps a source to its weight (null under None); sources it does not name come last, by their size.
     Without it, a source weighs its number of documents to the power ``smoothing``, which lifts small sources.
     Every row is kept once, repeated rows and null ids and sources too; within a source, the order is by hash of the
-    id.  About ``blocks`` blocks are planned.  Positions rise without being gapless: the last block of a source may be
-    short.  A column of ``docs`` named ``mix_position`` is replaced.
+    id.  Positions rise with wide gaps.  A column of ``docs`` named ``mix_position`` is replaced.
     """
     kept = [c for c in docs.columns if c != "mix_position"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
     rows = rows.select("row", F.coalesce(F.concat(F.lit("="), F.col(f"row.{source_column}").cast("string")), F.lit("")).alias("own"),
                        F.xxhash64(f"row.{id_column}").alias("hash"))
     sizes = {r["own"]: r["count"] for r in rows.groupBy("own").count().collect()}  # one row per source
-    size = max(1, ceil(sum(sizes.values()) / blocks))
     if weights is None:
         target = {s: n**smoothing for s, n in sizes.items()}
     else:
@@ -79,20 +52,19 @@ def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str =
         rest = sum(n for s, n in sizes.items() if s not in given)
         target = {s: given.get(s, 1e-6 * n / max(rest, 1)) for s, n in sizes.items()}
     total = sum(target.values()) or 1
-    order = block_order({s: ceil(n / size) for s, n in sizes.items()}, {s: w / total for s, w in target.items()})
+    halves = half_runs(sizes, {s: w / total for s, w in target.items()})
 
-    slots = [{"own": s, "block": k, "slot": at} for at, (s, k) in enumerate(order)]
     spark = docs.sparkSession
-    slots = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(slots)), "array<struct<own string, block long, slot long>>")))
-    splits = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(
-        {s: ceil(n / SPLIT_ROWS) for s, n in sizes.items()})), "map<string, int>")).alias("own", "splits"))
+    plan = [{"own": s, "splits": ceil(n / SPLIT_ROWS), "half": halves[s], "turn": k} for k, (s, n) in enumerate(sorted(sizes.items()))]
+    plan = F.broadcast(spark.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(plan)), "array<struct<own string, splits int, half long, turn long>>"))))
 
     # Number the documents of each source: within splits, then with the number of documents in the splits before.
-    rows = rows.join(F.broadcast(splits), "own").withColumn("split", F.pmod("hash", "splits").cast("int")).drop("splits")
+    rows = rows.join(plan, "own").withColumn("split", F.pmod("hash", "splits").cast("int")).drop("splits")
     before = rows.groupBy("own", "split").count().select("own", "split", F.coalesce(F.sum("count").over(
         Window.partitionBy("own").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("own", "split").orderBy("hash")) - 1)
     numbered = numbered.join(before, ["own", "split"]).withColumn("number", F.col("number") + F.col("before"))
-    numbered = numbered.withColumn("block", F.floor(F.col("number") / size))
-    return numbered.join(F.broadcast(slots), ["own", "block"]).select(
-        "row.*", (F.col("slot") * size + F.col("number") % size).alias("mix_position"))
+    # The turn of its source in the last places makes each position unique.
+    middle = (2 * F.col("number") + 1) * F.col("half")
+    return numbered.select("row.*", (middle * len(sizes) + F.col("turn")).alias("mix_position"))

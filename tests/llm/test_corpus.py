@@ -238,21 +238,28 @@ def test_other_writings_of_a_spaced_number_are_found(spark):
         k: f"call [PHONE] or later [PHONE], in 19 020 444 {n}" for k, n in enumerate(range(7000, 7060))}
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    blocks = {"a": 700, "b": 200, "c": 90, "d": 1}
+def test_sources_stay_within_a_document_of_their_share(spark):
+    count = {"a": 14_000, "b": 4_000, "c": 1_800, "d": 20}
     weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
-    order, seen = mixing.block_order(blocks, weights), Counter()
-    assert sorted(order) == sorted((s, k) for s, n in blocks.items() for k in range(n))
-    for at, (source, number) in enumerate(order, 1):
-        assert number == seen[source]
-        seen[source] += 1
-        if at <= 20:  # until the first source runs out
+    source = F.expr("CASE WHEN id < 14000 THEN 'a' WHEN id < 18000 THEN 'b' WHEN id < 19800 THEN 'c' ELSE 'd' END")
+    docs = spark.range(19_820).select(F.col("id").alias("doc_id"), source.alias("source"))
+    order = [r.source for r in mixing.mix_sources(docs, weights=weights).orderBy("mix_position").collect()]
+    assert Counter(order) == count
+    seen, left = Counter(), dict(weights)
+    for at, own in enumerate(order, 1):
+        seen[own] += 1
+        if seen["d"] < count["d"]:  # until the first source runs out
             assert all(abs(seen[s] - w * at) < 1 for s, w in weights.items())
+        if seen[own] == count[own]:  # from here on, the others share in proportion to their weights
+            del left[own]
+            start, before = at, Counter(seen)
+        elif len(left) < len(weights):
+            assert all(abs(seen[s] - before[s] - w / sum(left.values()) * (at - start)) < 2 for s, w in left.items())
 
 
 def test_mixing_keeps_every_row(spark):
     docs = documents(spark, made_up_texts()).union(documents(spark, ["again"], [1])).withColumn("mix_position", F.lit("clash"))
-    got = mixing.mix_sources(docs, blocks=20).collect()
+    got = mixing.mix_sources(docs).collect()
     assert Counter((r.doc_id, r.text, r.source) for r in got) == Counter((r.doc_id, r.text, r.source) for r in docs.collect())
     assert len({r.mix_position for r in got}) == len(got)
 
