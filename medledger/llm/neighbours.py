@@ -5,7 +5,9 @@ starts with random neighbours; then Spark joins give it the neighbours of its
 neighbours (and of those that it is a neighbour of), and it keeps the best.  A
 few rounds make a graph in which nearly all neighbours are right.  A query
 walks the graph of every shard from spread-out entry points, always on from the
-best vectors found so far, and the best of all shards are its answer.
+best vectors found so far, and the best of all shards are its answer.  Close
+vectors may have no neighbours but each other, so every connected part of a
+graph has an entry point, and a query also starts at its own place.
 
 Inner products become distances by one more component, which gives all vectors
 the length of the longest.
@@ -75,9 +77,21 @@ def neighbour_graph(placed: DataFrame, longest: float) -> DataFrame:
     return graph
 
 
-def walk(x: np.ndarray, near: list[np.ndarray], query: np.ndarray, width: int) -> np.ndarray:
-    """Places of the best vectors found for a query, best first; at most ``width``."""
-    found = np.arange(0, len(x), 32)
+def entry_points(near: list[np.ndarray]) -> np.ndarray:
+    """Every 32nd place, and the first of each connected part; ``near`` holds each edge both ways."""
+    start, end = np.repeat(np.arange(len(near)), [len(n) for n in near]), np.concatenate(near)
+    part = np.arange(len(near))
+    while True:
+        least = part.copy()
+        np.minimum.at(least, start, part[end])
+        least = least[least]
+        if (least == part).all():
+            return np.union1d(np.arange(0, len(near), 32), part)
+        part = least
+
+
+def walk(x: np.ndarray, near: list[np.ndarray], query: np.ndarray, width: int, found: np.ndarray) -> np.ndarray:
+    """Places of the best vectors found for a query from the places ``found`` on, best first; at most ``width``."""
     score = x[found] @ query
     seen, done = np.zeros(len(x), bool), np.zeros(len(x), bool)
     seen[found] = True
@@ -101,10 +115,11 @@ def _search(longest: float, count: int):
             shard = shard.sort_values("at")
             x, near = _matrix(shard["vector"], longest), list(shard["around"])
             node, ids = shard["node"].to_numpy(), shard["id"].to_numpy()
+            entries = entry_points(near)
             exact = np.stack(shard["vector"].to_numpy()).astype(np.float64)
             for own, query_id, vector in zip(queries["node"], queries["id"], queries["vector"], strict=True):
                 query = np.append(vector / np.abs(vector).max(), 0).astype(np.float32)
-                found = walk(x, near, query, max(WIDTH, 2 * count))
+                found = walk(x, near, query, max(WIDTH, 2 * count), np.union1d(entries, np.flatnonzero(node == own)))
                 found = found[node[found] != own]
                 score = exact[found] @ np.asarray(vector, np.float64)
                 top = np.lexsort((ids[found], -score))[:count]

@@ -119,6 +119,19 @@ def test_neighbours_are_found(spark):
     assert all(math.isclose(s, x[q] @ x[v], rel_tol=1e-9) for (q, v), s in found.items())
 
 
+def test_neighbours_in_clusters_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 1600)
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(40, 32)), 120, axis=0) + 0.1 * rng.normal(size=(4800, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") % 40 == 0, count=10).collect()}
+    score = x[::40] @ x.T
+    score[np.arange(120), np.arange(0, 4800, 40)] = -np.inf
+    right = sum((40 * q, int(k)) in found for q in range(120) for k in np.argsort(-score[q])[:10])
+    assert right >= 0.95 * 1200
+
+
 def test_quality_is_learned_and_held_out(spark):
     folder = data_dir("sf0.01")
     scores = queries.quality_scores(spark, folder)
