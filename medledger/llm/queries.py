@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import licenses, markov, mixing, neighbours, packing, personal_data, quality, text_join as joins, vector_dedup
+from medledger.llm import html, licenses, markov, mixing, neighbours, packing, personal_data, phrases, quality, text_join as joins, vector_dedup
 
 #: Vocabulary of the packed sequences, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -70,3 +70,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of six sevenths of them."""
     return markov.score_texts(table(spark, folder, "documents"), remainder(7, 2))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without what surrounds it."""
+    return html.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words keep together, to find names, terms and repeated wordings."""
+    return phrases.collocations(table(spark, folder, "documents"))
