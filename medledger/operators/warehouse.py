@@ -271,8 +271,8 @@ def party_channels(parties: DataFrame) -> DataFrame:
 def signed_movements(ledger: DataFrame, parties: DataFrame, month: str | None = None) -> DataFrame:
     """Movements of the four types (of one month, yyyy-MM, if given) with the channel of their party.
 
-    Quantity, money and balance are truncated toward zero and negated for
-    returns.  The channel comes from the customer for sales types and from the
+    Quantity, money and balance are truncated toward zero; quantity and money
+    are negated for returns, the balance is not.  The channel comes from the customer for sales types and from the
     supplier for purchase types.
     """
     if month is not None:
@@ -289,7 +289,7 @@ def signed_movements(ledger: DataFrame, parties: DataFrame, month: str | None =
         "salerid",
         F.col("day").alias("cfr_date"),
         dates.ym_compact(F.col("day")).alias("cfr_month"),
-        measures.signed(measures.trunc_int(F.col("balance_qty")), neg).alias("surplusqty"),
+        measures.trunc_int(F.col("balance_qty")).alias("surplusqty"),
         F.when(F.col("saletype").isin(*SALES_TYPES), F.lit("customer"))
         .otherwise(F.lit("supplier")).alias("_side"),
     )

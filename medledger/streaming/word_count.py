@@ -1,9 +1,11 @@
 """Count space-separated words in a stream of text lines.
 
 Lines come from text files arriving in a folder, or from a stream of
-documents whose text is split into lines at \\n, \\r\\n or \\r.  A line is split
-at every U+0020 space; empty pieces at the line end are dropped and other
-empty pieces count as the empty word.  Each micro-batch's counts are written
+documents whose text is split into lines at \\n, \\r\\n or \\r; a line break at
+the end of a text starts no further line, and an empty text has no lines.  A
+line is split at every U+0020 space; empty pieces at the line end are dropped
+and other empty pieces count as the empty word.  An empty line is one empty
+word; a line of spaces has no words.  Each micro-batch's counts are written
 under ``batch_id=N`` (a replayed batch overwrites itself); the total is the
 sum over batches.
 """
@@ -20,13 +22,14 @@ _LINE_BREAK = r"\r\n|\r|\n"
 
 def lines_of_text(text: Column) -> Column:
     """Split text into lines at \\n, \\r\\n or \\r."""
-    return F.explode(F.split(text, _LINE_BREAK, -1))
+    body = F.regexp_replace(text, rf"({_LINE_BREAK})\z", "")
+    return F.explode(F.when(text != "", F.split(body, _LINE_BREAK, -1)))
 
 
 def words_of_line(line: Column) -> Column:
     """Words of a line: split at spaces, trailing empty pieces dropped."""
     stripped = F.regexp_replace(line, r" +\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))
+    return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))
 
 
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
