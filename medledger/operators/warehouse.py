@@ -18,6 +18,9 @@ partitions it splits.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -268,16 +271,21 @@ def party_channels(parties: DataFrame) -> DataFrame:
     )
 
 
-def signed_movements(ledger: DataFrame, parties: DataFrame, month: str | None = None) -> DataFrame:
-    """Movements of the four types (of one month, yyyy-MM, if given) with the channel of their party.
+def of_months(months: list[str]) -> Column:
+    """Whether ``day`` lies in one of ``months`` (yyyy-MM), as date ranges that reach the scan."""
+    starts = [F.to_date(F.lit(month), "yyyy-MM") for month in months]
+    return reduce(or_, [(F.col("day") >= start) & (F.col("day") < F.add_months(start, 1)) for start in starts], F.lit(False))
+
+
+def signed_movements(ledger: DataFrame, parties: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Movements of the four types (of some months, yyyy-MM, if given) with the channel of their party.
 
     Quantity, money and balance are truncated toward zero; quantity and money
     are negated for returns, the balance is not.  The channel comes from the customer for sales types and from the
     supplier for purchase types.
     """
-    if month is not None:
-        start = F.to_date(F.lit(month), "yyyy-MM")
-        ledger = ledger.where((F.col("day") >= start) & (F.col("day") < F.add_months(start, 1)))
+    if months is not None:
+        ledger = ledger.where(of_months(months))
     neg = is_return(F.col("saletype"))
     base = ledger.where(F.col("saletype").isin(*MOVEMENT_TYPES)).select(
         "saledtlid", "saleid", "saletype", "customerid", "goodsid", "warehouseid",
@@ -302,17 +310,33 @@ def signed_movements(ledger: DataFrame, parties: DataFrame, month: str | None =
 
 
 def sale_fact(ledger: DataFrame, stock: DataFrame, parties: DataFrame, one_per_lot: bool = False,
-              per_receipt: bool = True, month: str | None = None) -> DataFrame:
-    """The signed sales and purchase fact, of one month (yyyy-MM) if given.
+              per_receipt: bool = True, months: list[str] | None = None) -> DataFrame:
+    """The signed sales and purchase fact, of some months (yyyy-MM) if given.
 
     Lots keep the receipts of all months.  ``one_per_lot`` and ``per_receipt``
     say how often a movement repeats for the receipts of its lot.
     """
     levels = stock_levels(month_end_stock(stock))
-    fact = attach_levels(signed_movements(ledger, parties, month), levels, "cfr_date")
+    fact = attach_levels(signed_movements(ledger, parties, months), levels, "cfr_date")
     return attach_lot_supplier(fact, ledger, parties, one_per_lot, per_receipt).select(*FACT_COLUMNS)
 
 
+def stale_months(ledger: DataFrame, loaded_until: str) -> list[str]:
+    """Months (yyyy-MM) whose fact rows change by what was entered at or after ``loaded_until``.
+
+    A month is stale if a movement dated in it is new, or if a new purchase receipt belongs to the lot of one: the
+    receipt adds a supplier to that lot's movements of all months.  There is one value per month of the ledger.
+    """
+    new = F.col("entered_at") >= F.lit(loaded_until).cast("timestamp_ntz")
+    lots = ["goodsid", "lots", "batch"]
+    moved = ledger.where(F.col("saletype").isin(*MOVEMENT_TYPES)).select(*lots, dates.ym("day").alias("month"), "entered_at")
+    received = ledger.where((F.col("saletype") == PURCHASE) & new).select(*lots).distinct()
+    # One row per lot and month meets the receipts.
+    touched = moved.select(*lots, "month").distinct().join(received, lots, "left_semi")
+    found = moved.where(new).select("month").union(touched.select("month")).where("month IS NOT NULL").distinct()
+    return sorted(r["month"] for r in found.collect())
+
+
 def channel_month_sales(ledger: DataFrame, parties: DataFrame) -> DataFrame:
     """Net sales quantity and money per channel and month, as the fact sums them.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from medledger import session
 from medledger.functions import text
 from medledger.operators import customers as cu
+from medledger.operators import masters
 from medledger.operators.ids import assign_ids as number_rows
 from medledger.operators.places import area_ancestors as resolve_ancestors
 from medledger.sources import files
@@ -202,3 +203,25 @@ def assign_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
     rows = Tables(spark, data_dir).source_customers.select(*cols)
     numbered = number_rows(rows, [F.col(c).asc_nulls_first() for c in cols], start, "seq")
     return numbered.select("seq", *cols)
+
+
+def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master customers that are probably one business entered twice."""
+    return masters.master_duplicates(Tables(spark, data_dir).master_customers)
+
+
+def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter located customers in the master list and link their source ids; return the links.
+
+    What is added to the master and the link table, and the rows set aside for want of an id or a name, are tables of
+    their own that a repeated run replaces, so nothing is added twice.
+    """
+    t = Tables(spark, data_dir)
+    session.shared_root(spark)
+    located = _resolved(spark, data_dir).checkpoint()
+    links, new = masters.register_customers(located, t.master_customers)
+    entered = new.select("id", "customname", "province", "city", "customid", F.lit("0").alias("isexcel"), F.localtimestamp().alias("created_at"))
+    _write(entered, spark, "master_additions")
+    _write(links.withColumn("linked_at", F.localtimestamp()), spark, "link_additions")
+    _write(located.where("id IS NULL OR customname IS NULL"), spark, "customers_unnamed")
+    return spark.read.schema("master_id BIGINT, customerid STRING, is_new BOOLEAN").orc(session.table_path(spark, "link_additions"))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medledger import session
+from medledger.operators import analysis
 from medledger.operators import inventory as inv
 from medledger.sources import jdbc
-from medledger.sources.tables import Tables
+from medledger.sources.tables import SCHEMAS, Tables, table_location
+from medledger.streaming import daily_sales
+from medledger.streaming.change_capture import file_change_stream
 
 AS_OF = "2019-10-20"
 
@@ -110,3 +114,28 @@ def lot_recall_exposure(spark: SparkSession, data_dir: str, lots: str | None = N
     """Per lot and customer, the quantity shipped, returned and still out: whom to call when a lot is recalled."""
     t = Tables(spark, data_dir)
     return inv.lot_recall_exposure(t.ledger, t.parties, lots)
+
+
+def live_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net sales per warehouse from the ledger read as a stream up to its present end; a second run resumes."""
+    source = table_location(data_dir, "ledger")
+    base = session.table_path(spark, "daily_sales", session.input_digest(source))
+    stream = file_change_stream(spark, source, schema=SCHEMAS["ledger"])
+    daily_sales.start_daily_sales(stream, f"{base}/state", f"{base}/checkpoint", available_now=True).awaitTermination()
+    return daily_sales.read_totals(spark, f"{base}/state")
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported stock against the movements between two reports of a lot."""
+    t = Tables(spark, data_dir)
+    return analysis.stock_reconciliation(t.stock, t.ledger)
+
+
+def sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross profit per product and month."""
+    return analysis.sales_margin(Tables(spark, data_dir).ledger)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, month: str = "2019-09") -> DataFrame:
+    """Expected net sales per product of a month, from the months before it."""
+    return analysis.demand_forecast(Tables(spark, data_dir).ledger, month)

@@ -40,7 +40,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, months: list[str] | None
     files.overwrite_table(wh.goods_dimension(t.goods, t.unit_rates), session.table_path(spark, "goods_dim"))
     if months is not None:
         for month in months:
-            rows = wh.sale_fact(t.ledger, t.stock, t.parties, month=month).drop("cfr_month")
+            rows = wh.sale_fact(t.ledger, t.stock, t.parties, months=[month]).drop("cfr_month")
             load_month(spark, rows, month, table, path, "cfr_month")
         wanted = F.col("cfr_month").isin([month.replace("-", "") for month in months])
         return spark.table(table).where(wanted).select(*wh.FACT_COLUMNS)
@@ -52,6 +52,28 @@ def warehouse_build(spark: SparkSession, data_dir: str, months: list[str] | None
     return loaded.join(months, "cfr_month", "left_semi").select(*wh.FACT_COLUMNS)
 
 
+def refresh_sale_fact(spark: SparkSession, data_dir: str, loaded_until: str = "2019-10-01 00:00:00") -> DataFrame:
+    """Bring the fact up to date after the load that ended at ``loaded_until``; return the rows of the months it rebuilt.
+
+    Only months that new or late ledger entries change are built and replaced; all others stay as they are.
+    """
+    t = Tables(spark, data_dir)
+    session.catalog_database(spark, DB)
+    months = wh.stale_months(t.ledger, loaded_until)
+    rows = wh.sale_fact(t.ledger, t.stock, t.parties, months=months)
+    if not months:
+        return rows
+    table, path = f"{DB}.sale_fact", session.table_path(spark, "sale_fact")
+    values = [month.replace("-", "") for month in months]
+    created = files.register_table(spark, table, rows.schema, path, "orc", ["cfr_month"])
+    files.overwrite_partitions(rows, path, ["cfr_month"])
+    if created:
+        spark.catalog.recoverPartitions(table)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (cfr_month='{v}')" for v in values))
+    spark.catalog.refreshTable(table)
+    return spark.table(table).where(F.col("cfr_month").isin(values)).select(*wh.FACT_COLUMNS)
+
+
 def sale_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed fact without writing it."""
     return _fact(spark, data_dir)

@@ -8,7 +8,8 @@ month untouched and a rerun of the same load gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -43,7 +44,7 @@ def register_table(
     ddl = _ddl_columns(StructType(data_cols + part_cols))
     sql = f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}"
     if options:
-        opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+        opts = ", ".join("'{}' '{}'".format(k, v.replace("\\", "\\\\")) for k, v in options.items())
         sql += f" OPTIONS ({opts})"
     if parts:
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
@@ -105,8 +106,46 @@ def append_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
     writer.save(path)
 
 
-def text_table_create(
-    spark: SparkSession, name: str, schema: StructType, partition: str, path: str, sep: str = "\t"
-) -> None:
-    """Create a partitioned, delimited text table (CSV source with a custom separator)."""
-    register_table(spark, name, schema, path, "csv", [partition], {"sep": sep, "header": "false"})
+#: Characters that a field of a text table cannot hold, and what stands for them; the backslash is first in, last out.
+_ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+_NULL = "\\N"
+_PLAIN_TEXT = {"sep": "\t", "header": "false", "quote": "", "escape": "\0", "nullValue": "", "emptyValue": "", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _escaped(text: Column) -> Column:
+    for plain, code in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    return F.coalesce(text, F.lit(_NULL))
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo ``_escaped``: pieces between escaped backslashes hold the other codes only."""
+    def plain(piece: Column) -> Column:
+        for char, code in list(_ESCAPES.items())[1:]:
+            piece = F.replace(piece, F.lit(code), F.lit(char))
+        return piece
+
+    text = F.coalesce(text, F.lit(""))  # an empty field is read as null
+    joined = F.array_join(F.transform(F.split(text, r"\\\\", -1), plain), "\\")
+    return F.when(text != _NULL, joined)
+
+
+def archive_as_text(spark: SparkSession, df: DataFrame, name: str, path: str, partition: str) -> DataFrame:
+    """Replace the partitions of ``df`` in a tab-delimited text table, register them, and return the view ``name``.
+
+    Every record is one line: tabs, line breaks and backslashes in values are written as \\t, \\n, \\r and \\\\, null
+    as \\N.  The table ``name``_lines holds the lines' fields as they are; the view ``name`` gives the values back with
+    their types.  ``df`` has columns of types that survive a cast to text.
+    """
+    fields = [f for f in df.schema.fields if f.name != partition]
+    lines = df.select(*[_escaped(F.col(f"`{f.name}`").cast("string")).alias(f.name) for f in fields], F.col(partition).cast("string").alias(partition))
+    table = f"{name}_lines"
+    register_table(spark, table, lines.schema, path, "csv", [partition], _PLAIN_TEXT)
+    lines.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).options(**_PLAIN_TEXT).csv(path)
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    read = spark.table(table)
+    values = read.select(*[_unescaped(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in fields], partition)
+    values.createOrReplaceTempView(name.split(".")[-1])
+    return spark.table(name.split(".")[-1])

@@ -28,14 +28,15 @@ from medledger.sources.tables import SCHEMAS
 RECORD_SCHEMA = SCHEMAS["change_log"]
 
 
-def file_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """Change records from Parquet files arriving under ``path`` (offline stand-in for a message bus).
+def file_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000,
+                       schema: str = RECORD_SCHEMA) -> DataFrame:
+    """Change records, or rows of another ``schema``, from Parquet files arriving under ``path``.
 
     ``path`` is a folder of Parquet files, or a single local file, which is
     streamed as its folder filtered to that file name.  A batch takes at most
     ``max_files_per_trigger`` files, so a backlog is worked off in parts.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if "://" not in path and os.path.isfile(path):
