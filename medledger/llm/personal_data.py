@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -290,17 +289,14 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def _scan(field):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [find_personal_data(text, field) for text in batch["text"]]
-            for k, kind in enumerate(KINDS):
-                batch[f"n_{kind}"] = [sum(s[2] == k for s in base) for base, _ in found]
-            batch["base_sha256"] = [hashlib.sha256(_written(base).encode()).hexdigest() for base, _ in found]
-            batch["spans"] = [_written(spans) for _, spans in found]
-            batch["masked"] = [masked(text or "", spans) if spans else text
-                               for text, (_, spans) in zip(batch["text"], found, strict=True)]
-            yield batch.drop(columns="text")
-    return rows
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        found = [find_personal_data(text, field) for text in texts]
+        return pd.DataFrame({
+            **{f"n_{kind}": [sum(s[2] == k for s in base) for base, _ in found] for k, kind in enumerate(KINDS)},
+            "base_sha256": [hashlib.sha256(_written(base).encode()).hexdigest() for base, _ in found],
+            "spans": [_written(spans) for _, spans in found],
+            "masked": [masked(text or "", spans) if spans else text for text, (_, spans) in zip(texts, found, strict=True)]})
+    return scan
 
 
 def learn_field(docs: DataFrame, text_column: str = "text", sample_rows: int = 2000,
@@ -321,7 +317,6 @@ def scan_personal_data(docs: DataFrame, field: tuple[np.ndarray, np.ndarray], ke
     ``masked`` (the text with every span replaced by its kind; a text without spans is unchanged, null stays null).
     Null and empty texts have no spans.  Every row of ``docs`` gives one row.
     """
-    kept = docs.select(*[F.col(c) for c in (keep or ["doc_id"])], F.col(text_column).alias("text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return kept.mapInPandas(_scan(field), f"{fields}, {counts}, base_sha256 string, spans string, masked string")
+    scan = F.pandas_udf(_scan(field), f"struct<{counts}, base_sha256 string, spans string, masked string>")
+    return docs.select(*(keep or ["doc_id"]), scan(text_column).alias("_found")).select(*(keep or ["doc_id"]), "_found.*")

@@ -78,16 +78,16 @@ def train(texts: list[str | None], labels: list[int], size: int = 8, epochs: int
 
 
 def _score(model, constant: float):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights, memo = model.value, _Crc()
-        for batch in batches:
-            odds = []
-            for text in batch["text"]:
+        for texts in batches:
+            odds = np.full(len(texts), constant)
+            for at, text in enumerate(texts):
                 slots = features(text, memo)
-                odds.append(constant + (float(weights[slots].mean(dtype=np.float64)) if len(slots) else 0.0))
-            batch["score"] = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-            yield batch.drop(columns="text")
-    return rows
+                if len(slots):
+                    odds[at] += weights[slots].mean(dtype=np.float64)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+    return scores
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4000,
@@ -116,7 +116,5 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_column:
     """
     weights, constant = model
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    kept = docs.select(*[F.col(c) for c in (keep or ["doc_id"])], F.col(text_column).alias("text"))
-    fields = [f for f in kept.schema if f.name != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return kept.mapInPandas(_score(shared, constant), f"{schema}, score double")
+    score = F.pandas_udf(_score(shared, constant), "double")
+    return docs.select(*(keep or ["doc_id"]), score(text_column).alias("score"))
