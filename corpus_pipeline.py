@@ -24,12 +24,16 @@ from medledger.llm import personal_data as persons
 from medledger.session import table_path
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row whole in one column, beside its text, so that no other column can clash with those of an operator."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.5, or without text to judge."""
     model = quality.fit_quality(docs, queries.table(spark, sf_dir, "labels"))
-    kept = docs.columns
-    scored = quality.score_quality(docs.withColumn("_text", F.col("text")), model, keep=[*[c for c in kept if c != "text"], "_text"])
-    return scored.where("score >= 0.5 OR _text IS NULL OR _text = ''").withColumnRenamed("_text", "text").select(kept)
+    scored = quality.score_quality(_rows(docs), model, keep=["row"])
+    return scored.where("score >= 0.5 OR row.text IS NULL OR row.text = ''").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +52,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind, and their new number of characters."""
-    kept = docs.columns
-    found = persons.scan_personal_data(docs, persons.learn_field(docs), keep=[c for c in kept if c != "text"])
-    size = F.when(F.col("spans") != "", F.length("masked").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", size).withColumnRenamed("masked", "text").select(kept)
+    found = persons.scan_personal_data(_rows(docs), persons.learn_field(docs), keep=["row"])
+    size = F.when(F.col("spans") != "", F.length("masked").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("masked"), "n_chars": size}
+    return found.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
