@@ -34,7 +34,7 @@ from medledger.session import shared_root
 
 LONGEST = 4
 #: Bytes of text that are looked at together.
-SLICE = 1 << 23
+SLICE = 1 << 22
 _BITS = 26
 _DIGIT = 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,9 +46,9 @@ _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"ab
 def numbered_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """Distinct words, and the whole texts as numbers into them; number 0 ends a piece."""
     data = "\n".join(["", *texts, ""]).encode().translate(_LETTERS).replace(b"\n", b" \n ")
-    found = pc.split_pattern(pa.array([data[1:]], pa.large_binary()), " ").flatten().dictionary_encode()
+    found = pc.split_pattern(pa.array([data[1:]], pa.binary()), " ").flatten().dictionary_encode()
     words, line = found.dictionary, found.indices.to_numpy()
-    return words, line[line != words.index(b"").as_py()].astype(np.int64)
+    return words, line[line != words.index(b"").as_py()]
 
 
 class Trie:
@@ -156,7 +156,7 @@ def _word_counts(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
     counts = np.bincount(line, minlength=len(words))
     counts[0] = 0
     seen = np.flatnonzero(counts)
-    yield from _rows(lang, pa.array([b""], pa.large_binary()), counts.sum(keepdims=True))
+    yield from _rows(lang, pa.array([b""], pa.binary()), counts.sum(keepdims=True))
     yield from _rows(lang, words.take(seen), counts[seen])
 
 
@@ -177,7 +177,7 @@ def _phrase_counts(lang: str, texts: list[str], size: int, bits: list[np.ndarray
         # Where one phrase starts right after another, the two overlap in all but their ends (or are two words).
         on = starts[at + 1]
         at, last = at[on], line[at[on] + k]
-        pairs, first, phrases = np.unique(phrases[on] * len(words) + last, return_index=True, return_inverse=True)
+        pairs, first, phrases = np.unique(phrases[on].astype(np.int64) * len(words) + last, return_index=True, return_inverse=True)
         if k + 1 < size:
             hashes = _joined(hashes[pairs // len(words)], keys[pairs % len(words)])
             frequent = _has(bits[k], hashes)[phrases]
@@ -193,7 +193,7 @@ def _phrase_counts(lang: str, texts: list[str], size: int, bits: list[np.ndarray
     counts = np.bincount(phrases, minlength=len(shown))
     left = np.flatnonzero(counts)
     parts = [words.take(line[shown[left] + k]) for k in range(size)]
-    yield from _rows(lang, pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), counts[left])
+    yield from _rows(lang, pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())), counts[left])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
