@@ -38,9 +38,9 @@ SALES_COLUMNS = ["id", "sdate", "goodsid", "customerid", "accountid", "productnu
 
 
 def current_links(links: DataFrame) -> DataFrame:
-    """One master id per linked customer id: the most recent link."""
+    """One master id per linked customer id: the most recent link, of equally recent ones the greatest id."""
     return links.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
-        F.max_by("master_id", "linked_at").alias("pcd_id")
+        F.max_by("master_id", F.struct("linked_at", "master_id")).alias("pcd_id")
     )
 
 

@@ -1,11 +1,9 @@
-"""Search documents: JSON bodies built JVM-side with ``to_json`` and a file-backed index.
+"""Search documents: JSON bodies built JVM-side with ``to_json``, kept in Parquet tables or sent to a search cluster.
 
-A document is ``(id, body)``.  ``FileIndex`` keeps an index as a log of
-document versions in Parquet: ``upsert`` replaces documents by id (a repeated
-id keeps one document, the new one) and ``append`` adds documents without
-ids, each writing only its own batch.
-``write_bulk`` renders the bulk NDJSON (action line, then document line) that
-a search cluster's bulk endpoint accepts, one file per task.
+A document is ``(id, body)``.  ``upsert_documents`` replaces the documents of a
+table by id; ``append_documents`` adds documents without ids.  ``write_bulk``
+renders the bulk NDJSON (action line, then document line) that a search
+cluster's bulk endpoint accepts, one file per task, and ``post_bulk`` sends it.
 
 A null id fails the job (``raise_error`` inside the plan, so no extra pass is
 needed to check), and any failed write fails it too.
@@ -15,10 +13,14 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.session import shared_root
+
 NULL_FIELDS = {"ignoreNullFields": "false"}
 
 
@@ -54,86 +56,31 @@ def write_bulk(docs: DataFrame, path: str, index: str, with_ids: bool = True) ->
     bulk_lines(docs, index, with_ids).write.mode("overwrite").text(path)
 
 
-class FileIndex:
-    """A document index kept as a log of versions of a Parquet dataset under ``path``.
+def upsert_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Put ``docs`` into the Parquet table at ``path``, replacing those of the same id; return ``docs`` as stored.
 
-    Each call writes only its own documents, as the next version: an upsert
-    costs the size of its batch, not of the index.  Reading takes, per id, the
-    document of the latest version (a per-id aggregate that Spark combines
-    map-side) plus every document written without an id.  ``compact`` folds
-    the log into one version so reads stay short.
+    Documents of other ids stay.  They are joined with the new ones by id and written to a checkpoint first, since the
+    table cannot be read while it is replaced.
     """
-
-    _SCHEMA = "id STRING, body STRING, version BIGINT"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.docs_path = os.path.join(path, "docs")
-        self.marks_path = os.path.join(path, "compactions")
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
+    spark = docs.sparkSession
+    shared_root(spark)
+    new = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body")).checkpoint()
+    merged = new
+    try:
+        old = spark.read.schema("id STRING, body STRING").parquet(path)
+        merged = old.join(new, "id", "left_anti").unionByName(new).checkpoint()
+    except AnalysisException as missing:  # the first load
+        if "PATH_NOT_FOUND" not in str(missing):
             raise
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema("id STRING, body STRING").parquet(path).join(new.select("id"), "id", "left_semi")
+
 
-    def _all(self) -> DataFrame:
-        return self._read(self.docs_path, self._SCHEMA)
-
-    def _live(self) -> DataFrame:
-        """Versions from the latest compaction on; older ones are folded into it."""
-        base = self._read(self.marks_path, "version BIGINT").select(F.max("version")).scalar()
-        return self._all().where(F.col("version") >= F.coalesce(base, F.lit(0)))
-
-    def _next_version(self) -> int:
-        last = self._all().select(F.max("version")).first()[0]
-        return 0 if last is None else last + 1
-
-    def _write(self, docs: DataFrame, version: int, mode: str = "append") -> None:
-        out = docs.select("id", "body").withColumn("version", F.lit(version).cast("bigint"))
-        writer = out.write.mode(mode).partitionBy("version")
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.docs_path)
-
-    def current(self) -> DataFrame:
-        """The live documents: the latest per id, and all documents without id."""
-        docs = self._live()
-        keyed = docs.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by("body", "version").alias("body"))
-        return keyed.unionByName(docs.where(F.col("id").isNull()).select("id", "body"))
-
-    def upsert(self, docs: DataFrame) -> DataFrame:
-        """Index ``docs`` by id: a document with an existing id replaces it.  Returns the live documents."""
-        batch = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body"))
-        self._write(batch, self._next_version())
-        return self.current()
-
-    def append(self, docs: DataFrame) -> DataFrame:
-        """Add documents without ids; returns the documents of this call."""
-        v = self._next_version()
-        self._write(docs.select(F.lit(None).cast("string").alias("id"), "body"), v)
-        return self._all().where(F.col("version") == v).select("body")
-
-    def compact(self) -> None:
-        """Fold the live documents into one new version and mark it, so reads skip the older versions.
-
-        The marker is written last: a compaction that fails midway leaves the
-        previous versions in force.
-        """
-        v = self._next_version()
-        staged = os.path.join(self.path, f"compact_{v}")
-        self.current().write.mode("overwrite").parquet(staged)
-        self._write(self.spark.read.parquet(staged), v)
-        self.spark.createDataFrame([(v,)], "version BIGINT").write.mode("append").parquet(self.marks_path)
-
-    def set_mapping(self, mapping: dict) -> None:
-        """Store a caller-given field mapping beside the documents."""
-        self.spark.createDataFrame([(json.dumps(mapping, ensure_ascii=False),)], "value STRING").write.mode(
-            "overwrite"
-        ).text(os.path.join(self.path, "mapping"))
+def append_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Add documents without ids below ``path``, in a folder of their own; return them as stored."""
+    own = os.path.join(path, f"load={uuid.uuid4().hex}")
+    docs.select("body").write.parquet(own)
+    return docs.sparkSession.read.schema("body STRING").parquet(own)
 
 
 def post_bulk(docs: DataFrame, endpoint: str, index: str, batch_lines: int = 5000, with_ids: bool = True) -> None:

@@ -89,16 +89,24 @@ def test_change_capture_job_matches_batch(spark):
 def _brute_words(texts):
     counts = Counter()
     for t in texts:
-        if t is None:
+        if not t:
             continue
-        for line in re.split(r"\r\n|\r|\n", t):
+        lines = re.split(r"\r\n|\r|\n", t)
+        for line in lines[:-1] if lines[-1] == "" else lines:
             parts = line.split(" ")
-            while parts and parts[-1] == "":
+            while line and parts and parts[-1] == "":
                 parts.pop()
             counts.update(parts)
     return counts
 
 
+def test_empty_lines_count_as_one_empty_word(spark):
+    # Made-up texts: empty lines within and at the end, a line of spaces, and no text.
+    texts = spark.createDataFrame([("a\n\nb\r\n",), ("\n",), ("a\n  \n\n",), ("",), (None,)], "text string")
+    got = {r.word: r["count"] for r in wc.count_words(wc.document_lines(texts)).collect()}
+    assert got == {"a": 2, "b": 1, "": 3}
+
+
 def test_word_count_matches_brute_force(spark):
     docs = read_table(spark, ODD, "documents")
     want = _brute_words([r.text for r in docs.select("text").collect()])
@@ -118,7 +126,7 @@ def test_word_count_from_text_files_in_batches(spark):
                             base + "/ckpt", available_now=True)
     q.awaitTermination()
     got = {r.word: r["count"] for r in wc.total_counts(spark, base + "/counts").collect()}
-    assert got == dict(_brute_words(lines))
+    assert got == dict(_brute_words([line + "\n" for line in lines]))
 
 
 def _brute_ancestors(rows):
@@ -185,18 +193,16 @@ def test_search_upsert_replaces_by_id(spark):
     first = wholesale.search_upsert(spark, ODD)
     ids = [r.id for r in first.collect()]
     assert len(ids) == len(set(ids)) == read_table(spark, ODD, "goods").count()
-    index = search.FileIndex(spark, _scratch())
-    docs = spark.createDataFrame([("1", '{"a":1}'), ("2", '{"a":2}')], "id STRING, body STRING")
-    index.upsert(docs)
-    index.upsert(spark.createDataFrame([("2", '{"a":3}')], "id STRING, body STRING"))
-    assert sorted(tuple(r) for r in index.current().collect()) == [("1", '{"a":1}'), ("2", '{"a":3}')]
-    index.append(spark.createDataFrame([('{"b":1}',)], "body STRING"))
-    index.compact()
-    index.upsert(spark.createDataFrame([("1", '{"a":9}')], "id STRING, body STRING"))
-    assert sorted((r.id or "", r.body) for r in index.current().collect()) == [
-        ("", '{"b":1}'), ("1", '{"a":9}'), ("2", '{"a":3}')]
-    with pytest.raises(Exception):
-        index.upsert(spark.createDataFrame([(None, "{}")], "id STRING, body STRING"))
+    path, schema = _scratch() + "/docs", "id STRING, body STRING"
+    search.upsert_documents(spark.createDataFrame([("1", '{"a":1}'), ("2", '{"a":2}')], schema), path)
+    load = search.upsert_documents(spark.createDataFrame([("2", '{"a":3}'), ("2", '{"a":0}')], schema), path)
+    assert [tuple(r) for r in load.collect()] == [("2", '{"a":3}')]
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "body").collect())) == [("1", '{"a":1}'), ("2", '{"a":3}')]
+    with pytest.raises(Exception, match="without id"):
+        search.upsert_documents(spark.createDataFrame([(None, "{}")], schema), path)
+    for _ in range(2):
+        assert [r.body for r in search.append_documents(spark.createDataFrame([('{"b":1}',)], "body STRING"), path + "-more").collect()] == ['{"b":1}']
+    assert spark.read.parquet(path + "-more").count() == 2
 
 
 def test_sale_detail_export_one_document_per_movement(spark):
