@@ -48,7 +48,7 @@ def format_examples(turns: DataFrame) -> DataFrame:
         F.zip_with("heads", "texts", lambda h, t: F.concat(h, t, F.lit(END))).alias("parts"))
     # Where each turn ends in the whole text.
     ends = F.aggregate("parts", F.array().cast("array<int>"), lambda done, part: F.concat(
-        done, F.array(F.coalesce(F.element_at(done, -1) if False else F.try_element_at(done, F.lit(-1)), F.lit(0)) + F.length(part))))
+        done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + F.length(part))))
     placed = parts.select("conv_id", "n", "roles", "sizes", F.array_join("parts", "").alias("whole"), ends.alias("ends"))
     wanted = F.filter(F.sequence(F.lit(1), F.col("n")), lambda k: (F.element_at("roles", k) == "assistant") | (k == F.col("n")))
     shown = placed.select("*", F.posexplode(wanted).alias("example", "k"))
