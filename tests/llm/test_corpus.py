@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -270,6 +271,44 @@ def test_sources_stay_within_a_document_of_their_share(spark):
             assert all(abs(seen[s] - before[s] - w / sum(left.values()) * (at - start)) < 2 for s, w in left.items())
 
 
+def shares_by_place(sizes, weights):
+    """What each source should have had after each place, by sharing out places in proportion to the weights."""
+    had = dict.fromkeys(sizes, Fraction(0))
+    for _ in range(sum(sizes.values())):
+        place = Fraction(1)
+        while place:
+            running = {s: weights[s] for s in sizes if had[s] < sizes[s]}
+            total = sum(running.values())
+            part = min(place, *[(sizes[s] - had[s]) * total / w for s, w in running.items()])
+            for s, w in running.items():
+                had[s] += part * w / total
+            place -= part
+        yield had
+
+
+@pytest.mark.parametrize(("sizes", "weights"), [
+    ([500, *[25] * 20], [Fraction(1, 2), *[Fraction(1, 40)] * 20]),
+    ([70, 70, 70], [Fraction(1, 3)] * 3),
+    ([400, 31, 7, 90, 1], [Fraction(1, 10), Fraction(1, 5), Fraction(3, 10), Fraction(3, 20), Fraction(1, 4)]),
+    ([9], [Fraction(1)]),
+])
+def test_every_source_is_always_less_than_a_document_from_its_share(spark, sizes, weights):
+    sizes, weights = ({f"s{k}": x for k, x in enumerate(values)} for values in (sizes, weights))
+    docs = spark.createDataFrame([(k, s) for s, n in sizes.items() for k in range(n)], "doc_id long, source string")
+    got = mixing.mix_sources(docs, weights={s: float(w) for s, w in weights.items()}).orderBy("mix_position").collect()
+    assert [r.mix_position for r in got] == list(range(len(got)))
+    seen = Counter()
+    for row, due in zip(got, shares_by_place(sizes, weights), strict=True):
+        seen[row.source] += 1
+        assert all(abs(seen[s] - due[s]) < 1 for s in sizes)
+
+
+def test_sources_without_a_weight_come_last(spark):
+    docs = spark.createDataFrame([(None, s) for s in ["a", None, "b", "a", None, "c", "c"]], "doc_id long, source string")
+    got = [r.source for r in mixing.mix_sources(docs, weights={"a": 1, None: 1, "b": 0, "gone": 5}).orderBy("mix_position").collect()]
+    assert Counter(got[:4]) == {"a": 2, None: 2} and got[0] != got[1] and Counter(got[4:]) == {"b": 1, "c": 2}
+
+
 def test_mixing_keeps_every_row(spark):
     docs = documents(spark, made_up_texts()).union(documents(spark, ["again"], [1])).withColumn("mix_position", F.lit("clash"))
     got = mixing.mix_sources(docs).collect()
