@@ -89,17 +89,23 @@ def load_periods(days: DataFrame, col: str = "day") -> DataFrame:
     )
 
 
-def monthly_purchase_average(ledger: DataFrame, parties: DataFrame, goods: DataFrame, as_of) -> DataFrame:
+def _bound(given, derived: Column) -> Column:
+    return derived if given is None else _as_date(given)
+
+
+def monthly_purchase_average(ledger: DataFrame, parties: DataFrame, goods: DataFrame, as_of, start=None, end=None) -> DataFrame:
     """Signed purchases in the look-back window divided by a fixed 3, per lot, supplier and movement type.
 
+    The window runs from ``start`` to the day before ``end``; both come from the as-of date unless given.
+
     Grouping by movement type keeps returns in rows of their own, so they never
     lower the receipt rows' average.
     """
     d = _as_date(as_of)
     rows = ledger.where(
         F.col("saletype").isin(PURCHASE, PURCHASE_RETURN)
-        & (F.col("day") >= dates.lookback_start(d))
-        & (F.col("day") < dates.lookback_end(d))
+        & (F.col("day") >= _bound(start, dates.lookback_start(d)))
+        & (F.col("day") < _bound(end, dates.lookback_end(d)))
     )
     sums = rows.groupBy("goodsid", "lots", "batch", "customerid", "saletype").agg(
         F.sum(_signed_qty(PURCHASE, PURCHASE_RETURN)).alias("_sum")
@@ -120,17 +126,19 @@ def monthly_purchase_average(ledger: DataFrame, parties: DataFrame, goods: DataF
 
 
 def reorder_alert(
-    stock: DataFrame, ledger: DataFrame, parties: DataFrame, goods: DataFrame, unit_rates: DataFrame, as_of
+    stock: DataFrame, ledger: DataFrame, parties: DataFrame, goods: DataFrame, unit_rates: DataFrame, as_of,
+    start=None, end=None,
 ) -> DataFrame:
     """Lot-days from the look-back start on whose stock is below a supplier's monthly purchase average.
 
     Each (lot-day, average row) pair with ``qty < avgqty`` is summed per
     product, supplier, day and lot, then repeated once per unit rate of the
     product (a product without rates keeps one row with null ``changel``).
+    ``start`` and ``end`` replace the look-back bounds.
     """
     d = _as_date(as_of)
-    a = daily_lot_stock(stock.where(F.col("day") >= dates.lookback_start(d)))
-    b = monthly_purchase_average(ledger, parties, goods, d).select(
+    a = daily_lot_stock(stock.where(F.col("day") >= _bound(start, dates.lookback_start(d))))
+    b = monthly_purchase_average(ledger, parties, goods, d, start, end).select(
         "goodsid", "lots", "batch", "suppliername", "goodsname", "goodsspetype", "approvedno", "avgqty"
     )
     pairs = a.join(b, ["goodsid", "lots", "batch"]).where(F.col("qty") < F.col("avgqty"))
@@ -170,16 +178,18 @@ REORDER_SINK_SCHEMA = [
 REORDER_STORED_SCHEMA = [(name, "bigint" if name == "goodsid" else typ) for name, typ in REORDER_SINK_SCHEMA]
 
 
-def slow_movers(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of, ratio: float = 0.2) -> DataFrame:
+def slow_movers(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of, ratio: float = 0.2, start=None) -> DataFrame:
     """Products whose net sales in the slow window are below ``ratio`` of their net purchases.
 
+    The window runs from ``start`` (from the as-of date unless given) to the day before the as-of date.
+
     A movement counts once per stock row with the same lot key, warehouse and
     day.  Stock rows are counted per key first, so the join meets one row per
     key and weights the movement by that count.  Sales and purchase sides pair
     by name, specification, maker and approval number, not by id.
     """
     d = _as_date(as_of)
-    start = dates.slow_start(d)
+    start = _bound(start, dates.slow_start(d))
     keys = ["goodsid", "lots", "batch", "warehouseid", "day"]
     window = (F.col("day") >= start) & (F.col("day") < d)
     stock_keys = stock.where(window).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -210,14 +220,20 @@ def slow_movers(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of, ra
     )
 
 
-def near_expiry(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of) -> DataFrame:
+def expiring_stock(stock: DataFrame, as_of, limit=None) -> DataFrame:
+    """Stock rows of the as-of day that expire before ``limit``, which comes from that day unless given."""
+    d = _as_date(as_of)
+    return stock.where((F.col("day") == d) & (F.col("expiry") < _bound(limit, dates.expiry_limit(d))))
+
+
+def near_expiry(stock: DataFrame, ledger: DataFrame, goods: DataFrame, as_of, limit=None) -> DataFrame:
     """Stock rows of the as-of day expiring before the limit, with that day's net sales of the lot.
 
     Sales are grouped per lot and expiry; a stock row matches its lot's groups
     whatever their expiry, and a row without sales appears once with 0.
     """
     d = _as_date(as_of)
-    rows = stock.where((F.col("day") == d) & (F.col("expiry") < dates.expiry_limit(d)))
+    rows = expiring_stock(stock, d, limit)
     sales = (
         ledger.where((F.col("day") == d) & F.col("saletype").isin(SALE, SALE_RETURN))
         .groupBy("goodsid", "batch", "lots", "expiry")

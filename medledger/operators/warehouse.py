@@ -422,6 +422,19 @@ def keyed_extract(ledger: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
+def keyed_stock_extract(stock: DataFrame, cutoff: str) -> DataFrame:
+    """Stock rows from ``cutoff`` on, each with a row key of goods, warehouse, lot, batch and day."""
+    key = joined_key([F.col("goodsid").cast("string"), F.col("warehouseid").cast("string"), F.col("lots"), F.col("batch"), dates.ymd(F.col("day"))])
+    return stock.where(F.col("day") >= F.lit(cutoff).cast("date")).select(
+        key.alias("rowkey"), "goodsid", "warehouseid",
+        measures.trunc_int(F.col("qty")).alias("surplusqty"),
+        F.col("amount").cast("double").alias("money"),
+        "lots", "batch",
+        F.col("expiry").alias("latestdate"),
+        F.col("day").alias("cfr_date"),
+    )
+
+
 def party_dimension(parties: DataFrame) -> DataFrame:
     """Customers and suppliers as one distinct list of id, name and business type."""
     return parties.select(

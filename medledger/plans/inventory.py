@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medledger import session
-from medledger.operators import analysis
+from medledger.operators import analysis, purchasing
 from medledger.operators import inventory as inv
 from medledger.sources import jdbc
 from medledger.sources.tables import SCHEMAS, Tables, table_location
@@ -139,3 +140,34 @@ def sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str, month: str = "2019-09") -> DataFrame:
     """Expected net sales per product of a month, from the months before it."""
     return analysis.demand_forecast(Tables(spark, data_dir).ledger, month)
+
+
+def purchase_proposal(spark: SparkSession, data_dir: str, as_of: str = AS_OF, months: int = 1) -> DataFrame:
+    """Whole packs to order of products whose stock does not cover their expected sales, and from whom."""
+    t = Tables(spark, data_dir)
+    return purchasing.purchase_proposal(t.ledger, t.stock, t.goods, t.unit_rates, as_of, months)
+
+
+def expiry_write_offs(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Stock that will expire unsold at the present rate of sales, and what it cost."""
+    t = Tables(spark, data_dir)
+    return purchasing.expiry_write_offs(t.ledger, t.stock, as_of)
+
+
+def inventory_watchlist(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_start: str | None = None,
+                        lookback_end: str | None = None, slow_start: str | None = None, expiry_limit: str | None = None,
+                        connection: jdbc.Connection | None = None) -> DataFrame:
+    """One worklist of low lots, slow sellers and stock about to expire.
+
+    Overwrites the slow-mover and near-expiry reports in the reporting database.  Each report bound comes from the
+    as-of date unless given.
+    """
+    conn = connection or report_connection(spark)
+    t = Tables(spark, data_dir)
+    session.shared_root(spark)
+    slow = inv.slow_movers(t.stock, t.ledger, t.goods, as_of, start=slow_start).checkpoint()
+    jdbc.jdbc_write(slow, conn, "SLOW_MOVERS", "overwrite")
+    jdbc.jdbc_write(inv.near_expiry(t.stock, t.ledger, t.goods, as_of, expiry_limit), conn, "NEAR_EXPIRY", "overwrite")
+    low = inv.reorder_alert(t.stock.where(F.col("day") == F.lit(as_of).cast("date")), t.ledger, t.parties, t.goods, t.unit_rates, as_of,
+                            lookback_start, lookback_end)
+    return purchasing.watchlist(low, slow, inv.expiring_stock(t.stock, as_of, expiry_limit), t.goods)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from medledger import session
 from medledger.functions import dates, measures
-from medledger.functions.text import joined_key
+from medledger.functions.text import joined_key, normalize_brackets
 from medledger.operators import warehouse as wh
+from medledger.plans.customers import normalize_brackets as clean_goods
 from medledger.sources import files
 from medledger.sources.tables import Tables
 
@@ -130,6 +131,19 @@ def keyed_extract(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTO
     return spark.read.orc(path)
 
 
+def keyed_stock_extract(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Overwrite the stock extract and the cleaned customer and goods lists as ORC files; return the stock extract."""
+    t = Tables(spark, data_dir)
+    customers = t.parties.where(F.col("side") == "customer").select(
+        F.col("id").alias("customerid"), normalize_brackets(F.col("name")).alias("customername"),
+        normalize_brackets(F.col("business_type")).alias("customertype"))
+    files.overwrite_table(customers, session.table_path(spark, "customer_extract"))
+    files.overwrite_table(clean_goods(spark, data_dir), session.table_path(spark, "goods_extract"))
+    path = session.table_path(spark, "stock_extract")
+    files.overwrite_table(wh.keyed_stock_extract(t.stock, cutoff), path)
+    return spark.read.orc(path)
+
+
 def goods_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return wh.goods_dimension(t.goods, t.unit_rates)
