@@ -1,10 +1,12 @@
-"""The master customer list: probable duplicates in it, and new customers entered into it."""
+"""The master customer list: probable duplicates in it, new customers entered into it, and who is who across systems."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medledger.operators.catalog import current_links
+from medledger.operators.components import connected_components
 from medledger.operators.ids import assign_ids
 
 PLACE = ["province", "city"]
@@ -70,3 +72,36 @@ def register_customers(located: DataFrame, master: DataFrame) -> tuple[DataFrame
     numbered = numbered.select("master_id", "is_new", *[F.col(c).alias(f"_{c}") for c in CUSTOMER])
     links = rows.join(numbered, same(rows, "_")).select("master_id", F.col("id").alias("customerid"), "is_new").distinct()
     return links, new.withColumnRenamed("new_id", "id")
+
+
+def customer_identities(source_ids: DataFrame, located: DataFrame, links: DataFrame, master: DataFrame) -> DataFrame:
+    """The business that each source customer belongs to, over all systems.
+
+    ``source_ids`` has the column ``id``, ``located`` the resolved rows of those ids.  A source id belongs to the master
+    of its current link, and all customers of one name, province and city (none of them null or empty) are one business;
+    chains of any length count.  Each name and place is a node of its own that its customers are tied to, so a common
+    one takes as many rows as it has customers, not pairs.
+
+    Returns ``customerid``, ``business`` (its smallest source id), ``master_id`` of the link, and ``sources`` and
+    ``masters``, the numbers of source ids and master ids in the business.  Several masters are to be merged.
+    """
+    own = source_ids.where("id IS NOT NULL").select(F.col("id").alias("customerid")).distinct()
+    linked = own.join(current_links(links), "customerid", "left").withColumnRenamed("pcd_id", "master_id")
+
+    def node(kind: str, value: Column) -> Column:
+        return F.concat(F.lit(kind), value.cast("string"))
+
+    def named(rows: DataFrame, who: Column) -> DataFrame:
+        full = rows.where(" AND ".join(f"{c} <> ''" for c in CUSTOMER))
+        return full.select(who.alias("a"), node("place:", F.to_json(F.array(*CUSTOMER))).alias("b"))
+
+    source, of_master = node("source:", F.col("customerid")), node("master:", F.col("master_id"))
+    edges = linked.select(source.alias("a"), F.coalesce(of_master, source).alias("b")).unionByName(
+        named(located.where("id IS NOT NULL"), node("source:", F.col("id")))).unionByName(named(master, node("master:", F.col("id"))))
+    members = connected_components(edges).checkpoint()
+    is_source = F.col("node").startswith("source:")
+    businesses = members.groupBy("component").agg(
+        F.min(F.when(is_source, F.substring("node", 8, 2**31 - 1))).alias("business"),
+        F.count(F.when(is_source, 1)).alias("sources"), F.count(F.when(F.col("node").startswith("master:"), 1)).alias("masters"))
+    found = members.where(is_source).join(businesses, "component").select(F.substring("node", 8, 2**31 - 1).alias("customerid"), "business", "sources", "masters")
+    return linked.join(found, "customerid").select("customerid", "business", "master_id", "sources", "masters")

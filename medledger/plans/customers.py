@@ -225,3 +225,11 @@ def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     _write(links.withColumn("linked_at", F.localtimestamp()), spark, "link_additions")
     _write(located.where("id IS NULL OR customname IS NULL"), spark, "customers_unnamed")
     return spark.read.schema("master_id BIGINT, customerid STRING, is_new BOOLEAN").orc(session.table_path(spark, "link_additions"))
+
+
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source ids of the seven systems are one business, and how many master customers it has."""
+    t = Tables(spark, data_dir)
+    rows = cu.conform(t.source_customers, t.area, keep_system=True)
+    located = cu.locate_new_customers(rows, t.province_city, t.area).where("resolved")
+    return masters.customer_identities(rows.select("id"), located, t.customer_links, t.master_customers)

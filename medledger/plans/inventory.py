@@ -65,7 +65,7 @@ def reorder_alert(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     conn = connection or report_connection(spark)
     rows = inv.cast_to_schema(reorder_report(spark, data_dir, as_of), inv.REORDER_STORED_SCHEMA)
     jdbc.jdbc_write(rows, conn, "REORDER_ALERT", "overwrite")
-    back = jdbc.jdbc_table_scan(spark, conn, "REORDER_ALERT")
+    back = jdbc.jdbc_range_scan(spark, conn, "REORDER_ALERT", "goodsid")
     return inv.cast_to_schema(back.toDF(*[c.lower() for c in back.columns]), inv.REORDER_STORED_SCHEMA)
 
 
@@ -94,7 +94,7 @@ def jdbc_write(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     conn = connection or report_connection(spark)
     rows = stock_on_hand(spark, data_dir, as_of)
     jdbc.jdbc_write(rows, conn, "STOCK_ON_HAND", "overwrite")
-    back = jdbc.jdbc_table_scan(spark, conn, "STOCK_ON_HAND")
+    back = jdbc.jdbc_range_scan(spark, conn, "STOCK_ON_HAND", "goodsid")
     back = back.toDF(*[c.lower() for c in back.columns])
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in rows.schema.fields])
 

@@ -172,3 +172,48 @@ def test_text_archive_keeps_any_value(spark, value):
     path = tempfile.mkdtemp(prefix="archive-")
     back = files.archive_as_text(spark, df, "archive_" + path[-8:].replace("-", "_"), path, "dt")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect())) and back.schema["n"].dataType == df.schema["n"].dataType
+
+
+def test_businesses_follow_chains_of_links_and_names(spark):
+    ids = spark.createDataFrame([(i,) for i in ["1a", "1b", "2a", "2b", "3a", "3a", None]], "id string")
+    place = ("province", "city")
+    located = spark.createDataFrame([("1a", "x", *place), ("1b", "y", *place), ("2a", "x", "", "city"), ("2b", "x", "", "city"), ("3a", "z", *place),
+                                     (None, "z", *place)], "id string, customname string, province string, city string")
+    times = [datetime.datetime(2019, 1, d) for d in (1, 2)]
+    links = spark.createDataFrame([(10, "1b", times[1]), (99, "1b", times[0]), (20, "2a", times[0]), (30, "unknown", times[0])], SCHEMAS["customer_links"])
+    master = spark.createDataFrame([(i, n, *place, None, "0", times[0]) for i, n in ((10, "x"), (11, "x"), (20, "w"), (30, "v"))], SCHEMAS["master_customers"])
+    got = sorted(tuple(r) for r in masters.customer_identities(ids, located, links, master).collect())
+    assert got == [("1a", "1a", None, 2, 2), ("1b", "1a", 10, 2, 2), ("2a", "2a", 20, 1, 1), ("2b", "2b", None, 1, 0), ("3a", "3a", None, 1, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_businesses_equal_joining_one_by_one(spark, folder):
+    t = Tables(spark, data_dir(folder))
+    rows = cu.conform(t.source_customers, t.area, keep_system=True)
+    current = {}
+    for r in sorted(t.customer_links.where("customerid IS NOT NULL").collect(), key=lambda r: (r.linked_at, r.master_id)):
+        current[r.customerid] = r.master_id
+    root = {r.id: r.id for r in rows.select("id").collect() if r.id is not None}
+
+    def find(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    own = set(root)
+    for i in own & set(current):
+        root[find(i)] = find(current[i])
+    for table in (cu.locate_new_customers(rows, t.province_city, t.area).where("resolved"), t.master_customers):
+        for r in table.collect():
+            if r.id is not None and r.customname and r.province and r.city:
+                root[find(r.id)] = find((r.customname, r.province, r.city))
+    groups = defaultdict(list)
+    for x in list(root):
+        groups[find(x)].append(x)
+    want = {}
+    for members in groups.values():
+        sources = [x for x in members if isinstance(x, str)]
+        for i in sources:
+            want[i] = (min(sources), current.get(i), len(sources), sum(isinstance(x, int) for x in members))
+    got = customers.customer_identities(spark, data_dir(folder)).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == want and len(got) == len(want) > 0

@@ -12,7 +12,7 @@ from medledger.functions import dates, measures
 from medledger.operators import catalog, customers, inventory, warehouse
 from medledger.plans import ingest, wholesale
 from medledger.plans import warehouse as loads
-from medledger.sources import files
+from medledger.sources import files, jdbc
 from medledger.sources.tables import SCHEMAS
 
 from .conftest import data_dir
@@ -29,6 +29,16 @@ def test_stored_reorder_report_keeps_large_product_ids(spark):
     assert dict(inventory.REORDER_STORED_SCHEMA)["goodsid"] == "bigint"
 
 
+def test_stored_tables_are_read_in_ranges(spark):
+    conn = jdbc.Connection("jdbc:derby:memory:ranges;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    ids = [None, 3_000_000_000, -5, 7, 7, 3_000_000_001]
+    for rows, tasks in ((ids, 4), ([], 1), ([None], 1), ([7, 7], 1)):
+        jdbc.jdbc_write(spark.createDataFrame([(i,) for i in rows], "goodsid long"), conn, "STORED", "overwrite")
+        back = jdbc.jdbc_range_scan(spark, conn, "STORED", "goodsid", partitions=4)
+        assert Counter(r.goodsid for r in back.collect()) == Counter(rows)
+        assert back.rdd.getNumPartitions() == tasks
+
+
 def test_customers_of_an_unknown_system_stay(spark):
     rows = [("8000", "a", "n", "t", None, None, None, None, None, None, None, None, None)]
     raw = spark.createDataFrame(rows, SCHEMAS["source_customers"])
