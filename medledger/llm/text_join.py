@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medledger.llm.components import connected_components, spanning_parents
+from medledger.llm.components import spanning_parents
 from medledger.llm.words import WordHashes, mix, shingles, words
 from medledger.session import shared_root
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medledger.llm.components import connected_components, spanning_parents
+from medledger.llm.components import spanning_parents
 from medledger.session import shared_root
 
 #: Vectors in a block.
