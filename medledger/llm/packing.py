@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -51,14 +52,24 @@ class _Ids(dict):
             self.clear()
         split = [(text or "").replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         new = list({word for found in split for word in found if word not in self})
-        for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+        # All in one call, which tells the word of each id.
+        coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new)))
+        for word, start, end in zip(new, [0, *ends[:-1].tolist()], ends.tolist(), strict=False):
+            self[word] = ids[start:end]
         return [np.frombuffer(b"".join(map(self.__getitem__, found)) + bytes(4), "<u4") for found in split]
 
 
+@cache
+def _known_ids(path: str) -> _Ids:
+    """Ids that all tasks of a worker process share."""
+    return _Ids(path)
+
+
 def _cut(path: str, length: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = _Ids(path)
+        ids = _known_ids(path)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part, found = batch.iloc[first:first + 256], []
