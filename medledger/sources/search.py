@@ -59,21 +59,26 @@ def write_bulk(docs: DataFrame, path: str, index: str, with_ids: bool = True) ->
 def upsert_documents(docs: DataFrame, path: str) -> DataFrame:
     """Put ``docs`` into the Parquet table at ``path``, replacing those of the same id; return ``docs`` as stored.
 
-    Documents of other ids stay.  They are joined with the new ones by id and written to a checkpoint first, since the
-    table cannot be read while it is replaced.
+    Of several documents with one id the one whose body text is greatest counts.  Documents of other ids stay; they are
+    written to a checkpoint first, since the table cannot be read while it is replaced.  Whole documents are shuffled
+    once to find the greatest, and again only where the table already holds some.
     """
     spark = docs.sparkSession
     shared_root(spark)
-    new = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body")).checkpoint()
-    merged = new
+    new = one_per_id(docs.select(require_id(F.col("id")).alias("id"), "body"))
+    table = spark.read.schema("id STRING, body STRING")
     try:
-        old = spark.read.schema("id STRING, body STRING").parquet(path)
-        merged = old.join(new, "id", "left_anti").unionByName(new).checkpoint()
+        old = table.parquet(path)
     except AnalysisException as missing:  # the first load
         if "PATH_NOT_FOUND" not in str(missing):
             raise
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema("id STRING, body STRING").parquet(path).join(new.select("id"), "id", "left_semi")
+        new.write.mode("overwrite").parquet(path)
+        return table.parquet(path)
+    new = new.checkpoint()
+    others = old.join(new.select("id"), "id", "left_anti").checkpoint()
+    others.unionByName(new).write.mode("overwrite").parquet(path)
+    stored = table.parquet(path)
+    return stored if others.isEmpty() else stored.join(new.select("id"), "id", "left_semi")
 
 
 def append_documents(docs: DataFrame, path: str) -> DataFrame:

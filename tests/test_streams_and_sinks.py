@@ -205,6 +205,19 @@ def test_search_upsert_replaces_by_id(spark):
     assert spark.read.parquet(path + "-more").count() == 2
 
 
+def test_search_upsert_reads_back_without_a_join_where_all_documents_are_new(spark, capsys):
+    path, schema = _scratch() + "/docs", "id STRING, body STRING"
+    for body in ("a", "b"):  # a first load, then one that replaces every document
+        load = search.upsert_documents(spark.createDataFrame([("1", body), ("2", body)], schema), path)
+        assert sorted(map(tuple, load.collect())) == [("1", body), ("2", body)]
+        load.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and "Join" not in plan and "Exchange" not in plan
+    load = search.upsert_documents(spark.createDataFrame([("2", "c"), ("3", "c")], schema), path)
+    assert sorted(map(tuple, load.collect())) == [("2", "c"), ("3", "c")]
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == ["1", "2", "3"]
+
+
 def test_sale_detail_export_one_document_per_movement(spark):
     docs = wholesale.sale_detail_export(spark, ODD).collect()
     ids = [d.id for d in docs]
