@@ -22,6 +22,8 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,31 +36,63 @@ STRETCH = 8192
 Run = tuple[tuple[int, ...], int]  # lengths in one sequence, longest first, and the number of such sequences
 
 
-class _Ids(dict):
-    """Token ids of pieces of text between white space, at which this kind of tokenizer always splits."""
+#: Rows whose texts are encoded at once.
+ROWS = 1024
+#: A letter or digit that keeps its form, then marks up to the end of the word.
+_MARKED = r"([0-9A-Za-zÀ-ÖØ-öø-ÿА-я])([!-/:-@\[-`{-~]+)(\s|$)"
 
-    def __init__(self, path: str, limit: int = 400_000):
-        super().__init__()
+
+class _Ids:
+    """Token ids of pieces of text between white space, at which this kind of tokenizer always splits.
+
+    Marks at the end of a word are known by themselves where the tokenizer parts them from letters.
+    """
+
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        splitter = self.tokenizer.pre_tokenizer
+        self.parts_marks = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
         self.limit = limit
-
-    def of(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text, then id 0."""
-        if len(self) > self.limit:
-            self.clear()
-        split = [(text or "").replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        new = list({word for found in split for word in found if word not in self})
+        self.known: dict[str, bytes] = {}
+
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Words of each text; texts that hold one of the tokenizer's own signs keep their marks."""
+        if self.parts_marks:
+            whole = pa.array(np.zeros(len(texts), bool))
+            for sign in self.added:
+                whole = pc.or_(whole, pc.match_substring(texts, sign))
+            texts = pc.if_else(whole, texts, pc.replace_substring_regex(texts, _MARKED, r"\1 \2\3"))
+        return pc.ascii_split_whitespace(texts)
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            self.known.clear()
+        known = self.known
+        new = [word for word in words if word not in known]
         # All in one call, which tells the word of each id.
         coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new)))
         for word, start, end in zip(new, [0, *ends[:-1].tolist()], ends.tolist(), strict=False):
-            self[word] = ids[start:end]
-        return [np.frombuffer(b"".join(map(self.__getitem__, found)) + bytes(4), "<u4") for found in split]
+            known[word] = ids[start:end]
+        return list(map(known.__getitem__, words))
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another and each with id 0 at its end, and where each text ends."""
+        split = self._split(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        found = self._of_words(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, starts, at = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        until = np.concatenate([[0], np.cumsum(sizes[at])])
+        ids = ids[np.repeat(starts[at] - until[:-1], sizes[at]) + np.arange(until[-1])]
+        ends = until[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids, ends, 0), ends + np.arange(1, len(ends) + 1)
 
 
 @cache
@@ -68,18 +102,24 @@ def _known_ids(path: str) -> _Ids:
 
 
 def _cut(path: str, length: int):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = _known_ids(path)
+    """Pieces of each row's text, which is its last column, beside its other columns."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known_ids(path)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part, found = batch.iloc[first:first + 256], []
-                for row, coded in enumerate(ids.of(list(part["text"]))):
-                    for piece, start in enumerate(range(0, len(coded), length)):
-                        own = coded[start:start + length]
-                        found.append((row, piece, start, len(own), zlib.crc32(own.tobytes())))
-                table = pd.DataFrame(found, columns=["row", "piece", "start", "length", "ids_crc32"])
-                kept = part.drop(columns="text").iloc[table["row"]].reset_index(drop=True)
-                yield pd.concat([kept, table.drop(columns="row")], axis=1)
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                ids, ends = known.of(part.column(part.num_columns - 1))
+                begins = np.concatenate([[0], ends[:-1]])
+                pieces = -((begins - ends) // length)
+                row = np.repeat(np.arange(len(ends)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * length
+                size = np.minimum(ends[row] - begins[row] - start, length)
+                sums = [zlib.crc32(ids[x:x + n]) for x, n in zip((begins[row] + start).tolist(), size.tolist(), strict=True)]
+                kept = {name: part.column(k).take(pa.array(row)) for k, name in enumerate(part.schema.names[:-1])}
+                yield pa.RecordBatch.from_pydict(kept | {
+                    "piece": pa.array(piece, pa.int32()), "start": pa.array(start), "length": pa.array(size),
+                    "ids_crc32": pa.array(sums, pa.int64())})
     return rows
 
 
@@ -248,7 +288,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, keep: list[st
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
     schema = f"{fields}, piece int, start long, length long, ids_crc32 long"
     # Kept first: numbering reads its input twice, to find ranges and to fill them.
-    pieces = kept.mapInPandas(_cut(tokenizer_path, length), schema).checkpoint()
+    pieces = kept.mapInArrow(_cut(tokenizer_path, length), schema).checkpoint()
     columns = [*(keep or ["doc_id"]), "piece", "start", "length", "ids_crc32", "rank"]
     if order:
         pieces = assign_ids(pieces, [*[F.col(f"_order{k}") for k in range(len(order))], F.col("piece")], name="rank")
