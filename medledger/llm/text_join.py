@@ -26,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medledger.llm.components import spanning_parents
-from medledger.llm.words import WordHashes, mix, shingles, words
+from medledger.llm.words import mix, shingles, word_hashes
 from medledger.operators.components import connected_components
 from medledger.session import shared_root
 
@@ -41,6 +42,8 @@ FREQUENT = 8
 GROUPED = 64
 #: Classes in a block of a tile.
 BLOCK = 2048
+#: Rows whose texts a task holds as shingles at once.
+ROWS = 512
 #: Up to so many rows of ids are sent to the texts; beyond, the texts are shuffled to them.
 SENT_ROWS = 200_000
 
@@ -81,17 +84,18 @@ def _key(found: np.ndarray) -> bytes | None:
 
 
 def _describe(size: int, percent: int):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(hashes.of(words(text)), size) for text in batch["text"]]
-            yield pd.DataFrame({
-                "id": batch["id"].astype("Int64"),
-                "n": [len(s) for s in sets],
-                "key": [_key(s) for s in sets],
-                "tokens": [_prefix(s, percent).view(np.int64) for s in sets],
-                "sketch": [_sketch(s) for s in sets],
-            })
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                sets = [shingles(hashes, size) for hashes in word_hashes(part.column("text"))]
+                yield pa.RecordBatch.from_pydict({
+                    "id": part.column("id"),
+                    "n": pa.array([len(s) for s in sets], pa.int64()),
+                    "key": pa.array([_key(s) for s in sets], pa.binary()),
+                    "tokens": pa.array([_prefix(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    "sketch": pa.array([_sketch(s) for s in sets], pa.binary()),
+                })
     return rows
 
 
@@ -210,16 +214,18 @@ def _compare_in_tiles(members: DataFrame, classes: DataFrame, percent: int, fore
 
 def _full_sets(size: int):
     """Whole shingle set of a text for each pair it is in; a row with the same id and another text is left out."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, last, own = WordHashes(), None, b""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, key in zip(batch["text"], batch["key"], strict=True):
-                if (text, key) != last:
-                    full = shingles(hashes.of(words(text)), size)
-                    last, own = (text, key), full.tobytes() if _key(full) == key else None
-                found.append(own)
-            yield batch[["a", "b"]].assign(shingles=found)[[x is not None for x in found]]
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                texts = part.column("text").fill_null("").dictionary_encode()
+                full = [shingles(hashes, size) for hashes in word_hashes(texts.dictionary)]
+                keys = [_key(s) for s in full]
+                at, wanted = texts.indices.to_pylist(), part.column("key").to_pylist()
+                kept = [row for row, (k, key) in enumerate(zip(at, wanted, strict=True)) if keys[k] == key]
+                yield pa.RecordBatch.from_pydict({
+                    "a": part.column("a").take(pa.array(kept, pa.int64())), "b": part.column("b").take(pa.array(kept, pa.int64())),
+                    "shingles": pa.array([full[at[row]].tobytes() for row in kept], pa.binary())})
     return rows
 
 
@@ -241,7 +247,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, size: int,
         classes.select("node", F.col("id").alias("own"), "key"), "node").checkpoint()
     if wanted.count() <= SENT_ROWS:
         wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("own"))).select("a", "b", "key", "text").mapInPandas(
+    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("own"))).select("a", "b", "key", "text").mapInArrow(
         _full_sets(size), "a long, b long, shingles binary")
     # Two classes never have equal sets, so repeated rows of a text leave two sets for each pair.
     return sets.groupBy("a", "b").agg(F.collect_set("shingles").alias("sets")).mapInPandas(
@@ -271,7 +277,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         raise ValueError("percent must be from 75 to 100: smaller sets may link by fewer shingles than are indexed")
     shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = texts.mapInPandas(
+    described = texts.mapInArrow(
         _describe(size, percent), "id long, n long, key binary, tokens array<long>, sketch binary").checkpoint()
     classes = described.where("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("tokens").alias("tokens"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -31,6 +33,19 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
 
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """Hashes of the words of each text, hashing each different word once and keeping none."""
+    if not len(texts):
+        return []
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
+    coded = split.flatten().dictionary_encode()
+    own = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+    found = np.split(own[coded.indices.to_numpy()], np.cumsum(pc.list_value_length(split).to_numpy())[:-1])
+    # A text without words is split into one empty piece.
+    none = pc.equal(pc.binary_length(pc.list_element(split, 0)), 0).to_pylist()
+    return [hashes[:0] if empty else hashes for hashes, empty in zip(found, none, strict=True)]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that their order and remainders look random."""
     x = (x ^ (x >> np.uint64(32))) * _MIX

@@ -9,6 +9,7 @@ from fractions import Fraction
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,24 @@ def test_packed_pieces_hold_every_token(spark):
     assert max(end.values()) <= 64
 
 
+@pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="no tokenizer files")
+def test_words_are_encoded_once_whatever_marks_end_them():
+    ids = packing._Ids(TOKENIZER)
+    # Made up: marks after letters that change their form, and signs of the tokenizer inside words.
+    texts = ["house, house. house", "", " (house)...", "\u0130., \u0958., e\u0301., \u00e9.,", "it's' 1., a<|endoftext|> b.", "x<|endoftext|>.", None]
+    found, ends = ids.of(pa.array(texts))
+    whole = [ids.tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    assert [x.tolist() for x in np.split(found, ends[:-1])] == whole
+    assert {"house", ",", "."} <= ids.known.keys() and not {"house,", "house."} & ids.known.keys()
+
+
+def test_shingles_are_held_for_few_texts_at_once():
+    rows = pa.RecordBatch.from_pydict({"id": pa.array(range(1200)), "text": pa.array([f"a b c {k}" for k in range(1199)] + [None])})
+    found = list(text_join._describe(3, 90)(iter([rows])))
+    assert max(batch.num_rows for batch in found) <= text_join.ROWS < 1200
+    assert [n for batch in found for n in batch.column("n").to_pylist()] == [2] * 1199 + [0]
+
+
 @pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="no tokenizer files")
 def test_sequences_keep_the_order_of_documents(spark, monkeypatch):
     monkeypatch.setattr(packing, "STRETCH", 500)
