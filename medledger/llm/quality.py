@@ -24,41 +24,35 @@ BITS = 18
 _ODD = np.uint32(2654435761)
 
 
-class _Crc(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = zlib.crc32(word)
-        return value
-
-
 def _slots(x: np.ndarray, kind: int) -> np.ndarray:
     return ((x ^ np.uint32(kind * 0x1F123BB5)) * _ODD) >> np.uint32(32 - BITS)
 
 
-def features(text: str | None, memo: _Crc) -> np.ndarray:
+def features(text: str | None) -> np.ndarray:
     """Table slots of all features of the whole text, repeated as often as they occur."""
     data = b" " + (text or "").encode("utf-8", "surrogatepass") + b" "
     x = np.frombuffer(data, np.uint8).astype(np.uint32)
     three = x[:-2] << np.uint32(16) | x[1:-1] << np.uint32(8) | x[2:] if len(x) > 2 else x[:0]
     four = three[:-1] << np.uint32(8) | x[3:]
-    if len(memo) > 400_000:
-        memo.clear()
     found = data.split()
-    single = np.fromiter(map(memo.__getitem__, found), np.uint32, len(found))
+    single = np.fromiter(map(zlib.crc32, found), np.uint32, len(found))
     double = single[:-1] * np.uint32(31) + single[1:]
     return np.concatenate([_slots(three, 1), _slots(four, 2), _slots(single, 3), _slots(double, 4)])
 
 
 def train(texts: list[str | None], labels: list[int], size: int = 8, epochs: int = 4,
           rate: float = 0.5, seed: int = 1) -> tuple[np.ndarray, float]:
-    """Log-odds per feature slot, and their constant, learned from labelled texts (1 or 0)."""
+    """Log-odds per feature slot, and their constant, learned from labelled texts (1 or 0).
+
+    Features take many times the memory of their text, so only those of one text are held, and found anew in each epoch.
+    """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (1 << BITS, size)).astype(np.float32)
-    layer, constant, memo = np.zeros((2, size), np.float32), np.zeros(2, np.float32), _Crc()
-    rows = [np.unique(features(text, memo), return_counts=True) for text in texts]
-    steps, done = max(1, epochs * len(rows)), 0
+    layer, constant = np.zeros((2, size), np.float32), np.zeros(2, np.float32)
+    steps, done = max(1, epochs * len(texts)), 0
     for _ in range(epochs):
-        for at in random.permutation(len(rows)):
-            slots, counts = rows[at]
+        for at in random.permutation(len(texts)):
+            slots, counts = np.unique(features(texts[at]), return_counts=True)
             if not len(slots):
                 continue
             share = (counts / counts.sum()).astype(np.float32)
@@ -79,11 +73,11 @@ def train(texts: list[str | None], labels: list[int], size: int = 8, epochs: int
 
 def _score(model, constant: float):
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights, memo = model.value, _Crc()
+        weights = model.value
         for texts in batches:
             odds = np.full(len(texts), constant)
             for at, text in enumerate(texts):
-                slots = features(text, memo)
+                slots = features(text)
                 if len(slots):
                     odds[at] += weights[slots].mean(dtype=np.float64)
             yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -500, 500))))

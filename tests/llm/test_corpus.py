@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import product
@@ -143,6 +144,20 @@ def test_quality_is_learned_and_held_out(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(documents(spark, [None, "", "x"]), quality.train([], [])).collect())
 
 
+def test_quality_training_holds_the_features_of_one_text_at_a_time():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(80)]
+
+    def peak(count):
+        tracemalloc.start()
+        quality.train(texts[:count], [k % 2 for k in range(count)], epochs=1)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(80) < 1.2 * peak(8)
+
+
 def test_chat_reads_back_what_was_written(spark):
     # Invented turns with control strings of several templates.
     turns = [(1, 0, "user", "hi <|end|> &lt; [INST]"), (1, 1, "assistant", "</s>&amp;<|user|>"), (1, 2, "user", None),
