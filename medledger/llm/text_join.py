op3_text_join: compare again only texts beside a failed link

Symptom: The text join compared every candidate group twice; the second pass took as much CPU as the first.
Evidence: On 0.51 GB the second pass took 126 s of task time and read 419 MB of shuffle to find 1,840 pairs. Of the 1,741 links proposed on 0.10 GB, 34 failed.
Fix: The second pass takes only the components that a failed link lies between. All pairs that it can find are among them, so results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 960 -> 540 s, shuffle 2.89 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 9639 -> 3341 s, shuffle 38.34 -> 25.54 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 0.6 GB of input CPU 2815 -> 1344 s, shuffle 1.42 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 116 -> 75 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -254,6 +254,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, size: int,
         _verify(percent), "a long, b long, linked boolean")
 
 
+def _parted(checked: DataFrame, parts: DataFrame) -> DataFrame:
+    """``node, component`` of the components that a failed forest edge lies between.
+
+    Two candidates of a tile are joined by edges of its forest.  If they ended in different components, one of these
+    edges leads out of the component of each and has failed, so no other class needs to be compared again.
+    """
+    failed = checked.where("NOT linked").select("a", "b")
+    for end in ("a", "b"):
+        failed = failed.join(parts.toDF(end, "part"), end, "left").withColumn(end, F.coalesce("part", end)).drop("part")
+    # A class without links is a component of its own and not among the parts.
+    between = failed.where("a <> b").select(F.explode(F.array("a", "b")).alias("component")).distinct()
+    return parts.join(between, "component", "left_semi").select("node", "component").union(
+        between.select(F.col("component").alias("node"), "component")).distinct()
+
+
 def _held(members: DataFrame) -> DataFrame:
     """Members of signatures that at least two classes hold, with their number."""
     held = members.groupBy("signature").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -306,8 +321,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     parts = connected_components(links).checkpoint()
 
     # A forest edge that failed may have stood for others: verify each pair that still lies between two components.
-    again = combined.drop("component").join(parts.withColumnRenamed("component", "part"), "node", "left").withColumn(
-        "component", F.coalesce("part", "node"))
+    again = combined.drop("component").join(_parted(checked, parts), "node")
     left = _compare_in_tiles(again, classes, percent, forest=False).join(checked, ["a", "b"], "left_anti").checkpoint()
     if not left.isEmpty():
         more = _verified(left, texts, classes, size, percent).where("linked").select("a", "b")

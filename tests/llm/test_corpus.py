@@ -220,6 +220,15 @@ def test_words_are_encoded_once_whatever_marks_end_them():
     assert {"house", ",", "."} <= ids.known.keys() and not {"house,", "house."} & ids.known.keys()
 
 
+def test_only_components_beside_a_failed_edge_are_compared_again(spark):
+    checked = spark.createDataFrame(
+        [(1, 2, True), (2, 3, True), (1, 3, False), (4, 5, True), (5, 6, False), (7, 8, True), (3, 9, True), (10, 11, False)],
+        "a long, b long, linked boolean")
+    parts = connected_components(checked.where("linked").select("a", "b"))
+    # 1 and 3 met over 2, so their failed edge leaves nothing open.
+    assert sorted(map(tuple, text_join._parted(checked, parts).collect())) == [(4, 4), (5, 4), (6, 6), (10, 10), (11, 11)]
+
+
 def test_shingles_are_held_for_few_texts_at_once():
     rows = pa.RecordBatch.from_pydict({"id": pa.array(range(1200)), "text": pa.array([f"a b c {k}" for k in range(1199)] + [None])})
     found = list(text_join._describe(3, 90)(iter([rows])))
