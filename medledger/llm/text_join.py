op3_text_join: count the differences of sketches in one step per group

Symptom: Comparing candidate groups was the largest stage of the text join, though most groups hold two texts.
Evidence: On 0.51 GB the stage took 131 s of task time. Each group ran one round of array calls for every 64 cells of its sketches, and built a spanning forest even where no pair was near.
Fix: All cells of a block of pairs are counted at once, in blocks that need no more memory than before; groups without a near pair end there.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 960 -> 540 s, shuffle 2.89 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 9639 -> 3341 s, shuffle 38.34 -> 25.54 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 0.6 GB of input CPU 2815 -> 1344 s, shuffle 1.42 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 116 -> 75 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -42,6 +42,8 @@ FREQUENT = 8
 GROUPED = 64
 #: Classes in a block of a tile.
 BLOCK = 2048
+#: Pieces of 64 cells that sketches are compared by at once.
+COMPARED = 1 << 20
 #: Rows whose texts a task holds as shingles at once.
 ROWS = 512
 #: Up to so many rows of ids are sent to the texts; beyond, the texts are shuffled to them.
@@ -146,12 +148,12 @@ def _distances(n: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
             width = bits.shape[1]
             if other.shape[1] > width:  # cells are the low bits of a shingle, so halves fold onto each other
                 other = other[:, :width] ^ other[:, width:]
-            a, b = np.ascontiguousarray(bits).view(np.uint64), np.ascontiguousarray(other).view(np.uint64)
-            for start in range(0, len(own), 256):
-                part = slice(start, start + 256)
-                apart = np.zeros((len(own[part]), len(at)), np.float32)
-                for k in range(a.shape[1]):
-                    apart += np.bitwise_count(a[part, None, k] ^ b[None, :, k])
+            # One row for each 64 cells, so that the counts of all pairs are added row by row.
+            a, b = (np.ascontiguousarray(np.ascontiguousarray(x).view(np.uint64).T) for x in (bits, other))
+            step = max(1, COMPARED // b.size)
+            for start in range(0, len(own), step):
+                part = slice(start, start + step)
+                apart = np.bitwise_count(a[:, part, None] ^ b[:, None]).sum(axis=0, dtype=np.float32)
                 most = (n[own[part], None] + n[None, at]) * ((100 - percent) / (100 + percent)) + 1e-6
                 apart[apart > most] = np.inf
                 cost[np.ix_(own[part], at)] = apart
@@ -170,6 +172,8 @@ def _compare_tiles(percent: int, forest: bool):
             return np.empty((2, 0), np.int64)
         cost = _distances(n, sketches, percent)
         cost[part[:, None] == part[None, :]] = np.inf
+        if cost.min() == np.inf:
+            return np.empty((2, 0), np.int64)
         if forest:
             b = spanning_parents(cost)
             a = np.flatnonzero(b >= 0)

@@ -229,6 +229,24 @@ def test_only_components_beside_a_failed_edge_are_compared_again(spark):
     assert sorted(map(tuple, text_join._parted(checked, parts).collect())) == [(4, 4), (5, 4), (6, 6), (10, 10), (11, 11)]
 
 
+def test_sketches_are_compared_in_few_steps_with_exact_counts(monkeypatch):
+    rng, count, calls = np.random.default_rng(2), np.bitwise_count, []
+    monkeypatch.setattr(np, "bitwise_count", lambda x: calls.append(x.size) or count(x))
+    pool = rng.integers(0, 2**63, 1000).astype(np.uint64)
+    sets = [pool[k % 7:n + k % 5] for k, n in enumerate([300, 310, 500, 520, 530, 300, 900, 40])]
+    n = np.array([len(s) for s in sets])
+    levels = [max(int(x).bit_length() - 1, 5) for x in n]
+    want = np.full((len(n), len(n)), np.inf)
+    for i, j in product(range(len(n)), repeat=2):
+        cells = 8 << min(levels[i], levels[j])
+        odd = np.bincount((np.concatenate([sets[i], sets[j]]) % np.uint64(cells)).astype(int)) % 2
+        if i != j and abs(levels[i] - levels[j]) < 2 and odd.sum() <= (n[i] + n[j]) / 19:
+            want[i, j] = odd.sum()
+    got = text_join._distances(n, np.array([text_join._sketch(s) for s in sets], object), 90)
+    assert (got == want).all() and np.isfinite(want).any()
+    assert len(calls) <= 2 * len(set(levels))
+
+
 def test_shingles_are_held_for_few_texts_at_once():
     rows = pa.RecordBatch.from_pydict({"id": pa.array(range(1200)), "text": pa.array([f"a b c {k}" for k in range(1199)] + [None])})
     found = list(text_join._describe(3, 90)(iter([rows])))
