@@ -81,3 +81,12 @@ def test_reorder_report_types_after_the_database_round_trip(spark):
         ("goodsspetype", "string"), ("approvedno", "string"), ("suppliername", "string"), ("batch", "string"),
         ("lots", "string"), ("changel", "decimal(18,4)"), ("cfr_date", "date"),
     ]
+
+
+def test_loaded_fact_is_not_shuffled_to_find_its_months(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send
+    try:
+        plan = _plan(warehouse.warehouse_build(spark, data_dir("odd")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
