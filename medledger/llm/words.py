op3_text_join: hash the words of texts without a Python object per Arrow value

Symptom: Turning texts into shingles had become the largest stage of the text join.
Evidence: In a profile of 5,120 texts, more than half of the time went into lists that Arrow makes word by word, and a fifth into np.unique, which builds a hash table for each text.
Fix: The distinct words are taken over as one NumPy array, and the shingles of a text are sorted and compared with their neighbours.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 960 -> 540 s, shuffle 2.89 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 9639 -> 3341 s, shuffle 38.34 -> 25.54 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 0.6 GB of input CPU 2815 -> 1344 s, shuffle 1.42 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 116 -> 75 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -39,7 +39,9 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
         return []
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
     coded = split.flatten().dictionary_encode()
-    own = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+    # Taken over as one NumPy array: a list made by Arrow wraps each word in an object of its own first.
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    own = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
     found = np.split(own[coded.indices.to_numpy()], np.cumsum(pc.list_value_length(split).to_numpy())[:-1])
     # A text without words is split into one empty piece.
     none = pc.equal(pc.binary_length(pc.list_element(split, 0)), 0).to_pylist()
@@ -62,4 +64,5 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     run = np.full(last, np.uint64(size))
     for k in range(size):
         run = run * _STEP + hashes[k:k + last]
-    return np.unique(mix(run))
+    found = np.sort(mix(run))  # np.unique builds a hash table first, which takes longer for a single text
+    return found[np.append(True, found[1:] != found[:-1])]

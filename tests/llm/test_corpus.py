@@ -12,10 +12,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from medledger.llm import chat, licenses, markov, mixing, neighbours, packing, personal_data, quality, queries, text_join, vector_dedup
+from medledger.llm import chat, licenses, markov, mixing, neighbours, packing, personal_data, quality, queries, text_join, vector_dedup, words
 from medledger.operators.components import connected_components
 
 from ..conftest import data_dir
@@ -247,6 +248,16 @@ def test_sketches_are_compared_in_few_steps_with_exact_counts(monkeypatch):
     assert len(calls) <= 2 * len(set(levels))
 
 
+def test_word_hashes_and_shingles_of_odd_texts():
+    # Made up: a word that ends in a zero byte, repeated runs, other blanks, and texts without words.
+    texts = ["a a\0 A a a\0 a", "x", " \t\n", "", None, "\u00c9t\u00e9 a\u3000b \0", "b " * 50]
+    found = words.word_hashes(pa.array(texts))
+    assert [h.tolist() for h in found] == [[xxhash.xxh64_intdigest(w) for w in words.words(t)] for t in texts]
+    sets = [words.shingles(h, 2) for h in found]
+    assert [len(s) for s in sets] == [3, 1, 0, 0, 0, 2, 1]
+    assert all((s[1:] > s[:-1]).all() and s.dtype == np.uint64 for s in sets)
+
+
 def test_shingles_are_held_for_few_texts_at_once():
     rows = pa.RecordBatch.from_pydict({"id": pa.array(range(1200)), "text": pa.array([f"a b c {k}" for k in range(1199)] + [None])})
     found = list(text_join._describe(3, 90)(iter([rows])))
