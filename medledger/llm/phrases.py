@@ -164,7 +164,7 @@ def _phrase_counts(lang: str, texts: list[str], size: int, bits: list[np.ndarray
                    seen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Phrases of ``size`` words and their counts; those of the head are counted in ``seen``, by state, instead."""
     words, line = numbered_words(texts)
-    spelled = words.to_pylist()
+    spelled = words.to_numpy(zero_copy_only=False)
     keys = _keys(lang, spelled)
     known = _has(bits[0], keys)
     known[0] = False
